@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,21 +35,23 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster the setting must name shared storage. Only a local session
     without the setting gets a fresh folder of its own, which is then also
-    used as the checkpoint directory.
+    set as the checkpoint directory.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        return configured.removeprefix("file:")
+        return configured.rstrip("/")
     if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running an ingest")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running a job that writes")
     folder = tempfile.mkdtemp(prefix="daybook-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().removeprefix("file:") if sc.getCheckpointDir() else folder
+    sc._conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
-    """A new, empty folder under the shared folder for one job's output."""
-    root = os.path.join(shared_dir(spark), kind)
-    os.makedirs(root, exist_ok=True) if "://" not in root else None
-    return tempfile.mkdtemp(prefix="run-", dir=root) if "://" not in root else f"{root}/run-{os.urandom(8).hex()}"
+    """A new folder name under the shared folder for one job's output.
+
+    The folder is not created; writers create it, so a name is never reused.
+    """
+    return f"{shared_dir(spark)}/{kind}/run-{uuid.uuid4().hex}"

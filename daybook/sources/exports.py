@@ -104,7 +104,10 @@ def _decode_one(data: bytes | None) -> tuple[str | None, str | None]:
     return text, None
 
 
-@F.pandas_udf("text string, error string")
+DECODED_TYPE = T.StructType([T.StructField("text", T.StringType()), T.StructField("error", T.StringType())])
+
+
+@F.pandas_udf(DECODED_TYPE)
 def gunzip_json(content: pd.Series) -> pd.DataFrame:
     """Decompress gzip bytes into UTF-8 JSON text, or name the first failing stage."""
     decoded = [_decode_one(b) for b in content]
