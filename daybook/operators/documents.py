@@ -30,12 +30,13 @@ def parsed_raw_files(raw_files: DataFrame) -> DataFrame:
     return raw_files.select("account", "date", parse_document("json").alias("doc"))
 
 
-def occurrences(docs: DataFrame, doc: str = "doc") -> DataFrame:
+def occurrences(docs: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per timelineItems element: ``account, date, pos, item`` (VARIANT).
 
-    An empty array gives no rows; repeats are kept.
+    An empty array gives no rows; repeats are kept. ``keep`` names further
+    document columns to carry along.
     """
-    return docs.select("account", "date", F.posexplode(timeline_items(doc)).alias("pos", "item"))
+    return docs.select("account", "date", *keep, F.posexplode(timeline_items(doc)).alias("pos", "item"))
 
 
 def raw_occurrences(raw_files: DataFrame) -> DataFrame:
