@@ -168,22 +168,29 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has ``path, account, date, doc``. The 'items' rule (no top-level
     object with a timelineItems array) has a NULL ``pos``; element rules carry
     the element's 0-based position. A repeated key counts by its last value.
+    Every document is read once: its faults are built as one array and exploded.
     """
     items = timeline_items("doc")
-    no_array = docs.filter(items.isNull()).select(
-        "path",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit("items").alias("field"),
-        "account",
-        "date",
-        F.coalesce(F.to_json("doc"), F.lit("missing")).alias("error"),
+    no_array = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("pos"),
+            F.lit("items").alias("field"),
+            F.coalesce(F.to_json("doc"), F.lit("missing")).alias("error"),
+        )
+    )
+    per_element = F.flatten(
+        F.transform(
+            items,
+            lambda item, i: F.transform(
+                element_faults(item),
+                lambda f: F.struct(i.alias("pos"), f["field"].alias("field"), f["error"].alias("error")),
+            ),
+        )
     )
-    per_element = (
-        docs.select("path", "account", "date", F.posexplode(items).alias("pos", "item"))
-        .select("path", "pos", "account", "date", F.explode(element_faults(F.col("item"))).alias("fault"))
-        .select("path", "pos", F.col("fault.field").alias("field"), "account", "date", F.col("fault.error").alias("error"))
+    faults = F.when(items.isNull(), no_array).otherwise(per_element)
+    return docs.select("path", "account", "date", F.explode(faults).alias("fault")).select(
+        "path", "fault.pos", "fault.field", "account", "date", "fault.error"
     )
-    return no_array.unionByName(per_element)
 
 
 def validate_exports(decoded: DataFrame) -> DataFrame:

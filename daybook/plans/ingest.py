@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import merge
@@ -112,28 +112,44 @@ def all_faults(files: DataFrame, decoded: DataFrame) -> DataFrame:
     return file_faults(decoded).unionByName(document_faults(decoded)).unionByName(collision_faults(files))
 
 
-def plan_incoming(listing: DataFrame, state: StoredTables, exports_root: str = "/exports") -> DataFrame:
-    """Normalised changed documents of non-failed accounts, as a lazy plan.
+@dataclass
+class PlannedRun:
+    """The raw step of a run computed without writing any table.
 
-    The same steps ``refresh_raw`` runs, without staging; used by reports that
-    inspect what a run would merge without writing anything.
+    Decoded and normalised documents are checkpointed into the shared folder,
+    so every report built on them decodes each changed file once.
     """
+
+    files: DataFrame
+    changes: DataFrame
+    decoded: DataFrame
+    faults: DataFrame
+    incoming: DataFrame
+
+
+def plan_run(listing: DataFrame, state: StoredTables, exports_root: str = "/exports") -> PlannedRun:
     files = daily_files(listing, exports_root)
-    decoded = decode_exports(changed_files(files, read_manifest(state.raw_files)))
-    return normalized_incoming(decoded, failed_accounts(all_faults(files, decoded)))
+    manifest = read_manifest(state.raw_files)
+    decoded = decode_exports(changed_files(files, manifest)).checkpoint()
+    faults = all_faults(files, decoded)
+    incoming = normalized_incoming(decoded, failed_accounts(faults)).checkpoint()
+    return PlannedRun(files, file_changes(files, manifest), decoded, faults, incoming)
+
+
+def plan_incoming(listing: DataFrame, state: StoredTables, exports_root: str = "/exports") -> DataFrame:
+    """Normalised changed documents of non-failed accounts, without writing a table."""
+    return plan_run(listing, state, exports_root).incoming
 
 
 @dataclass
 class RawRun:
     """What the raw step of a run found and produced."""
 
-    changes: DataFrame
     faults: DataFrame
     incoming: DataFrame
     raw_files: DataFrame
     n_changed: int
     n_incoming: int
-    counts: dict = field(default_factory=dict)
 
 
 def refresh_raw(
@@ -145,21 +161,26 @@ def refresh_raw(
 ) -> RawRun:
     """Stage, validate and normalise the changed files and write the new raw_files.
 
-    raw_files is written only when some non-failed account changed. The
-    decoded documents and the faults are staged in the snapshot folder.
+    Changed files are decompressed once into a staged table, and their
+    normalised documents are staged once more; faults, raw_files and the
+    merges read those stages, so neither decoding nor normalisation is
+    repeated. raw_files is written only when some non-failed account changed.
     """
     files = daily_files(listing, exports_root)
-    changes = file_changes(files, read_manifest(state.raw_files))
     changed = changed_files(files, read_manifest(state.raw_files))
-    decoded = snapshot.write("_staging/decoded", decode_exports(changed))
-    n_changed = decoded.count()
+    seen = Observation("decoded")
+    decoded = snapshot.write("_staging/decoded", decode_exports(changed).observe(seen, F.count(F.lit(1)).alias("n")))
+    n_changed = seen.get["n"]
+    if not n_changed:
+        empty = decoded.limit(0)
+        return RawRun(all_faults(files, empty), normalized_incoming(empty, empty.select("account")), state.raw_files, 0, 0)
     faults = snapshot.write("quarantine", all_faults(files, decoded))
-    incoming = snapshot.write("_staging/incoming", normalized_incoming(decoded, failed_accounts(faults)))
-    n_incoming = incoming.count()
-    raw_files = state.raw_files
-    if n_incoming:
-        raw_files = snapshot.write("raw_files", upsert_raw_files(state.raw_files, incoming))
-    return RawRun(changes, faults, incoming, raw_files, n_changed, n_incoming)
+    arrived = Observation("incoming")
+    incoming = normalized_incoming(decoded, failed_accounts(faults)).observe(arrived, F.count(F.lit(1)).alias("n"))
+    incoming = snapshot.write("_staging/incoming", incoming)
+    n_incoming = arrived.get["n"]
+    raw_files = snapshot.write("raw_files", upsert_raw_files(state.raw_files, incoming)) if n_incoming else state.raw_files
+    return RawRun(faults, incoming, raw_files, n_changed, n_incoming)
 
 
 def run_time(now: datetime | None) -> datetime:
@@ -216,11 +237,6 @@ def latest_merge(state: StoredTables, incoming: DataFrame, now: datetime) -> tup
     return places, items
 
 
-def _counts(guarded: DataFrame) -> dict:
-    row = guarded.agg(*merge.action_counts(guarded)).first()
-    return row.asDict()
-
-
 def ingest_latest(
     spark: SparkSession,
     listing: DataFrame,
@@ -244,8 +260,9 @@ def ingest_latest(
     if not raw.n_incoming:
         return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
     guarded_places, guarded_items = latest_merge(state, raw.incoming, now)
-    guarded_places = snapshot.write("_staging/place_candidates", guarded_places)
-    guarded_items = snapshot.write("_staging/item_candidates", guarded_items)
+    place_counts, item_counts = Observation("place"), Observation("timeline_item")
+    guarded_places = guarded_places.observe(place_counts, *merge.action_counts(guarded_places))
+    guarded_items = guarded_items.observe(item_counts, *merge.action_counts(guarded_items))
     current_places = merge.current_stored(state.place, "place_id", merge.PLACE_COLUMNS)
     current_items = merge.current_stored(state.timeline_item, "item_id", merge.ITEM_COLUMNS)
     place = snapshot.write("place", merge.upsert(current_places, guarded_places, merge.PLACE_COLUMNS))
@@ -253,8 +270,8 @@ def ingest_latest(
     counts = {
         "changed_files": raw.n_changed,
         "written_files": raw.n_incoming,
-        "place": _counts(guarded_places),
-        "timeline_item": _counts(guarded_items),
+        "place": place_counts.get,
+        "timeline_item": item_counts.get,
         "run_time": now.isoformat(),
     }
     snapshot.commit(counts)
@@ -289,13 +306,15 @@ def ingest_arrival(
     raw = refresh_raw(spark, listing, state, snapshot, exports_root)
     if not raw.n_incoming:
         return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
-    accepted = snapshot.write("_staging/accepted_runs", arrival_merge(state, raw.incoming))
+    accepted = arrival_merge(state, raw.incoming)
     place = snapshot.write("place", merge.overwrite_places(state.place, accepted, now))
+    runs_seen = Observation("accepted_runs")
+    accepted = accepted.observe(runs_seen, F.count(F.lit(1)).alias("n"))
     items = snapshot.write("timeline_item", merge.overwrite_items(state.timeline_item, accepted, now))
     counts = {
         "changed_files": raw.n_changed,
         "written_files": raw.n_incoming,
-        "accepted_runs": accepted.count(),
+        "accepted_runs": runs_seen.get["n"],
         "run_time": now.isoformat(),
     }
     snapshot.commit(counts)

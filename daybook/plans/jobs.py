@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.operators import audit, dedup, documents, merge, profile
 from daybook.plans import ingest as runs
 from daybook.plans.store import SnapshotStore
-from daybook.session import new_run_dir, prepare
+from daybook.session import new_run_dir, prepare, spread
 from daybook.sources import exports
 from daybook.sources.tables import StoredTables, empty_tables, read_manifest as manifest_of, read_table, read_tables
 
@@ -31,12 +31,12 @@ ITEM_RESULT = ["item_id", "place_id", "end_date", "last_saved"]
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "raw_files")
+    return spread(read_table(spark, folder, "raw_files"))
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "export_files")
+    return spread(read_table(spark, folder, "export_files"))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,13 +511,10 @@ def missed_place_updates(spark: SparkSession, folder: str, now: datetime = DEFAU
 
 def run_summary(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Per-account report of one latest-mode run."""
-    listing = _listing(spark, folder)
     state = _state(spark, folder)
-    files = runs.daily_files(listing, EXPORTS_ROOT)
-    changes = runs.file_changes(files, manifest_of(state.raw_files))
-    decoded = exports.decode_exports(runs.changed_files(files, manifest_of(state.raw_files)))
-    failed = runs.failed_accounts(runs.all_faults(files, decoded)).withColumn("failed", F.lit(True))
-    incoming = runs.normalized_incoming(decoded, failed.select("account"))
+    planned = runs.plan_run(_listing(spark, folder), state, EXPORTS_ROOT)
+    changes, incoming = planned.changes, planned.incoming
+    failed = runs.failed_accounts(planned.faults).withColumn("failed", F.lit(True))
     places, items = runs.latest_merge(state, incoming, now)
     per_file = changes.groupBy("account").agg(
         F.count(F.lit(1)).alias("files"), F.count_if("changed").alias("changed")

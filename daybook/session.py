@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings without which results would differ: instants are printed in UTC,
 # and a key repeated inside one JSON object keeps its last value.
@@ -30,6 +30,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores.
+
+    A scan with fewer partitions than the cluster has cores (one small file,
+    say) would leave per-row work such as decompression on a few tasks; it is
+    redistributed round-robin. A large scan is returned unchanged, so this
+    never adds a shuffle of big inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written state, from ``spark.checkpoint.dir``.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 import json
 import re
+import sys
 import zlib
 
 import pandas as pd
@@ -19,8 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from daybook.functions.json import parse_document
 
+# The decoding UDF travels to Python workers by value, so executors need only
+# the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The folder of daily files inside one account's export root.
 DAILY_FOLDER = "Export/JSON/Daily"
 
