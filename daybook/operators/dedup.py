@@ -37,35 +37,37 @@ def newest_per_key(
     return rows.groupBy(*key).agg(winner, F.count(F.lit(1)).alias("n")).select(*key, "_w.*", "n")
 
 
-def item_candidates(occ: DataFrame) -> DataFrame:
+def item_candidates(occ: DataFrame, payload: bool = True) -> DataFrame:
     """Newest occurrence per lower-case item id, ties to the last in order.
 
     ``occ`` holds typed occurrences (``with_item_fields``). The result keys on
-    ``item_key`` and keeps the winner's fields and its ``item`` payload.
+    ``item_key`` and keeps the winner's fields, and its ``item`` payload when
+    ``payload`` is set. Reports leave the payload out: fields inside an
+    aggregate's struct are not pruned, so it would cross the shuffle.
     """
-    values = ["item_id", *ORDER, "place_id", "place_key", "end_date", "last_saved", "item"]
+    values = ["item_id", *ORDER, "place_id", "place_key", "end_date", "last_saved"] + (["item"] if payload else [])
     return newest_per_key(
         occ.filter(F.col("item_key").isNotNull()), "item_key", ["last_saved", *ORDER], values
     )
 
 
-def place_candidates(occ: DataFrame) -> DataFrame:
+def place_candidates(occ: DataFrame, payload: bool = True) -> DataFrame:
     """Newest embedded place per lower-case place id over all occurrences."""
-    values = ["place_id", *ORDER, "place_last_saved", "place_name", "place"]
+    values = ["place_id", *ORDER, "place_last_saved", "place_name"] + (["place"] if payload else [])
     places = occ.filter(F.col("place").isNotNull() & F.col("place_key").isNotNull())
     return newest_per_key(places, "place_key", ["place_last_saved", *ORDER], values)
 
 
 def latest_items(raw_files: DataFrame) -> DataFrame:
     """Exactly one newest stored occurrence per item id."""
-    return item_candidates(typed_occurrences(raw_files)).select(
+    return item_candidates(typed_occurrences(raw_files), payload=False).select(
         F.col("item_key").alias("item_id"), *ORDER, "place_id", "end_date", "last_saved"
     )
 
 
 def latest_places(raw_files: DataFrame) -> DataFrame:
     """Newest stored payload per place id, over all occurrences."""
-    return place_candidates(typed_occurrences(raw_files)).select(
+    return place_candidates(typed_occurrences(raw_files), payload=False).select(
         F.col("place_key").alias("place_id"),
         *ORDER,
         F.col("place_last_saved").alias("last_saved"),
@@ -76,10 +78,10 @@ def latest_places(raw_files: DataFrame) -> DataFrame:
 def current_items_with_place(raw_files: DataFrame) -> DataFrame:
     """The current version of every item with the name of the newest version of its place."""
     occ = typed_occurrences(raw_files)
-    items = item_candidates(occ).select(
+    items = item_candidates(occ, payload=False).select(
         F.col("item_key").alias("item_id"), "end_date", "last_saved", F.col("place_key").alias("place_id")
     )
-    places = place_candidates(occ).select(F.col("place_key").alias("place_id"), F.col("place_name"))
+    places = place_candidates(occ, payload=False).select(F.col("place_key").alias("place_id"), F.col("place_name"))
     return items.join(places, "place_id", "left").select(
         "item_id", "end_date", "last_saved", "place_id", "place_name"
     )

@@ -66,10 +66,41 @@ def guard(candidates: DataFrame, old_versions: DataFrame) -> DataFrame:
     return joined.withColumn("action", action)
 
 
+def _merged(current: DataFrame, candidates: DataFrame, columns: list[str], guarded: bool) -> DataFrame:
+    """One full outer join of the stored rows with the candidate rows on ``_key``.
+
+    Both inputs are aggregated on the key beforehand, so the join needs no
+    exchange of its own and each side is read once. ``_action`` is 'insert',
+    'update', 'reject' or NULL for stored rows without a candidate; with
+    ``guarded`` a candidate must be strictly newer than the stored version.
+    """
+    new = candidates.select("_key", F.lit(True).alias("_cand"), *(F.col(c).alias(f"_new_{c}") for c in columns))
+    old = current.select("_key", F.lit(True).alias("_stored"), *columns)
+    joined = old.join(new, "_key", "full")
+    newer = F.col("_new_last_saved") > F.col("last_saved")
+    if not guarded:
+        newer = F.lit(True)
+    action = (
+        F.when(F.col("_cand").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_stored").isNull(), "insert")
+        .when(F.coalesce(newer, F.col("last_saved").isNull()), "update")
+        .otherwise("reject")
+    )
+    joined = joined.withColumn("_action", action)
+    take = F.col("_action").isin("insert", "update")
+    return joined.select(
+        "_key", *(F.when(take, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in columns), "_action"
+    )
+
+
+def merged_table(current: DataFrame, candidates: DataFrame, columns: list[str], guarded: bool = True) -> DataFrame:
+    """The new table with an ``_action`` column, for counting before it is dropped."""
+    return _merged(current, candidates, columns, guarded)
+
+
 def replace_rows(current: DataFrame, written: DataFrame, columns: list[str]) -> DataFrame:
     """Stored rows whose key is not written, plus the written rows."""
-    kept = current.join(written.select("_key"), "_key", "left_anti")
-    return kept.select(*columns).unionByName(written.select(*columns))
+    return _merged(current, written, columns, guarded=False).select(*columns)
 
 
 # -- candidate rows in table form ---------------------------------------------
@@ -116,22 +147,21 @@ def guarded_places(place: DataFrame, candidates: DataFrame, now) -> DataFrame:
     return guard(rows, stored_versions(place, "place_id", rows))
 
 
-def upsert(current: DataFrame, guarded: DataFrame, columns: list[str]) -> DataFrame:
-    """Apply guarded candidates: inserts and strict updates replace, rejects are dropped."""
-    written = guarded.filter(F.col("action") != "reject")
-    return replace_rows(current, written, columns)
+def upsert(current: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Apply candidate rows with the strictly-newer guard; rejected candidates are dropped."""
+    return merged_table(current, rows, columns).select(*columns)
 
 
 def upsert_items(timeline_item: DataFrame, candidates: DataFrame, now) -> DataFrame:
     """The new timeline_item: one row per lower-case id, strictly newer candidates written."""
     current = current_stored(timeline_item, "item_id", ITEM_COLUMNS)
-    return upsert(current, guarded_items(timeline_item, candidates, now), ITEM_COLUMNS)
+    return upsert(current, item_rows(candidates, now), ITEM_COLUMNS)
 
 
 def upsert_places(place: DataFrame, candidates: DataFrame, now) -> DataFrame:
     """The new place table: one row per lower-case id, strictly newer candidates written."""
     current = current_stored(place, "place_id", PLACE_COLUMNS)
-    return upsert(current, guarded_places(place, candidates, now), PLACE_COLUMNS)
+    return upsert(current, place_rows(candidates, now), PLACE_COLUMNS)
 
 
 def changed_item_ids(guarded: DataFrame) -> DataFrame:
@@ -139,12 +169,12 @@ def changed_item_ids(guarded: DataFrame) -> DataFrame:
     return guarded.filter(F.col("action") != "reject").select(F.col("_key").alias("item_id"), "action")
 
 
-def action_counts(guarded: DataFrame) -> Column:
+def action_counts(guarded: DataFrame, column: str = "action") -> list[Column]:
     """Aggregates counting inserted, updated and rejected candidates."""
     return [
-        F.count_if(F.col("action") == "insert").alias("inserted"),
-        F.count_if(F.col("action") == "update").alias("updated"),
-        F.count_if(F.col("action") == "reject").alias("rejected"),
+        F.count_if(F.col(column) == "insert").alias("inserted"),
+        F.count_if(F.col(column) == "update").alias("updated"),
+        F.count_if(F.col(column) == "reject").alias("rejected"),
     ]
 
 

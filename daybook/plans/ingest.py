@@ -230,13 +230,23 @@ def incoming_occurrences(incoming: DataFrame) -> DataFrame:
 
 
 def latest_merge(state: StoredTables, incoming: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """Guarded place and item candidates of a latest-mode merge."""
+    """Guarded place and item candidates of a latest-mode merge (reports; no table rewrite)."""
     occ = incoming_occurrences(incoming)
     places = merge.guarded_places(state.place, place_candidates(occ), now)
     items = merge.guarded_items(state.timeline_item, item_candidates(occ), now)
     return places, items
 
 
+def latest_tables(state: StoredTables, incoming: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """The new place and timeline_item of a latest-mode merge, each with ``_action``."""
+    occ = incoming_occurrences(incoming)
+    current_places = merge.current_stored(state.place, "place_id", merge.PLACE_COLUMNS)
+    current_items = merge.current_stored(state.timeline_item, "item_id", merge.ITEM_COLUMNS)
+    place = merge.merged_table(current_places, merge.place_rows(place_candidates(occ), now), merge.PLACE_COLUMNS)
+    items = merge.merged_table(current_items, merge.item_rows(item_candidates(occ), now), merge.ITEM_COLUMNS)
+    return place, items
+
+
 def ingest_latest(
     spark: SparkSession,
     listing: DataFrame,
@@ -259,14 +269,12 @@ def ingest_latest(
     raw = refresh_raw(spark, listing, state, snapshot, exports_root)
     if not raw.n_incoming:
         return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
-    guarded_places, guarded_items = latest_merge(state, raw.incoming, now)
+    new_places, new_items = latest_tables(state, raw.incoming, now)
     place_counts, item_counts = Observation("place"), Observation("timeline_item")
-    guarded_places = guarded_places.observe(place_counts, *merge.action_counts(guarded_places))
-    guarded_items = guarded_items.observe(item_counts, *merge.action_counts(guarded_items))
-    current_places = merge.current_stored(state.place, "place_id", merge.PLACE_COLUMNS)
-    current_items = merge.current_stored(state.timeline_item, "item_id", merge.ITEM_COLUMNS)
-    place = snapshot.write("place", merge.upsert(current_places, guarded_places, merge.PLACE_COLUMNS))
-    items = snapshot.write("timeline_item", merge.upsert(current_items, guarded_items, merge.ITEM_COLUMNS))
+    new_places = new_places.observe(place_counts, *merge.action_counts(new_places, "_action"))
+    new_items = new_items.observe(item_counts, *merge.action_counts(new_items, "_action"))
+    place = snapshot.write("place", new_places.select(*merge.PLACE_COLUMNS))
+    items = snapshot.write("timeline_item", new_items.select(*merge.ITEM_COLUMNS))
     counts = {
         "changed_files": raw.n_changed,
         "written_files": raw.n_incoming,

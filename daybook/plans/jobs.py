@@ -421,10 +421,9 @@ def _latest_guarded(spark: SparkSession, folder: str, now: datetime) -> tuple[St
 
 
 def upsert_places(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    state, places, _ = _latest_guarded(spark, folder, now)
-    current = merge.current_stored(state.place, "place_id", merge.PLACE_COLUMNS)
-    table = merge.upsert(current, places, merge.PLACE_COLUMNS)
-    return _place_result(table)
+    state, incoming = _incoming(spark, folder)
+    place, _ = runs.latest_tables(state, incoming, now)
+    return _place_result(place)
 
 
 def _place_result(table: DataFrame) -> DataFrame:
@@ -434,10 +433,9 @@ def _place_result(table: DataFrame) -> DataFrame:
 
 
 def upsert_items(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    state, _, items = _latest_guarded(spark, folder, now)
-    current = merge.current_stored(state.timeline_item, "item_id", merge.ITEM_COLUMNS)
-    table = merge.upsert(current, items, merge.ITEM_COLUMNS)
-    return table.select(*ITEM_RESULT, "server_last_updated")
+    state, incoming = _incoming(spark, folder)
+    _, items = runs.latest_tables(state, incoming, now)
+    return items.select(*ITEM_RESULT, "server_last_updated")
 
 
 def changed_item_ids(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -556,9 +554,7 @@ def integrity_audit(spark: SparkSession, folder: str, now: datetime = DEFAULT_RU
 
 def _both_modes(spark: SparkSession, folder: str, now: datetime) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     state, incoming = _incoming(spark, folder)
-    places, items = runs.latest_merge(state, incoming, now)
-    latest_items_df = merge.upsert(merge.current_stored(state.timeline_item, "item_id", merge.ITEM_COLUMNS), items, merge.ITEM_COLUMNS)
-    latest_places_df = merge.upsert(merge.current_stored(state.place, "place_id", merge.PLACE_COLUMNS), places, merge.PLACE_COLUMNS)
+    latest_places_df, latest_items_df = runs.latest_tables(state, incoming, now)
     accepted = runs.arrival_merge(state, incoming)
     arrival_items_df = merge.overwrite_items(state.timeline_item, accepted, now)
     arrival_places_df = merge.overwrite_places(state.place, accepted, now)
