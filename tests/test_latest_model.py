@@ -107,3 +107,67 @@ def test_latest_run_matches_model(spark, scale):
     folder = data_dir(scale)
     got = {tuple(r) for r in jobs.ingest_latest(spark, folder).collect()}
     assert got == model(folder)
+
+
+def arrival_model(folder):
+    """Arrival mode: adjacent runs per account, accepted against the stored versions, last write wins."""
+    listing = pq.read_table(os.path.join(folder, "export_files.parquet")).to_pylist()
+    raw = {(r["account"], r["date"]): r["sha256"] for r in pq.read_table(os.path.join(folder, "raw_files.parquet")).to_pylist()}
+    files, dates = [], {}
+    for row in listing:
+        m = DAILY.match(row["path"])
+        if not m or not m.group(2).endswith(".gz") or not row["length"]:
+            continue
+        account, date = m.group(1), m.group(2).split(".")[0]
+        dates.setdefault((account, date), []).append(row["path"])
+        files.append((account, date, row["content"]))
+    failed = {a for (a, _), paths in dates.items() if len(paths) > 1}
+    changed = {}
+    for account, date, content in files:
+        if raw.get((account, date)) == hashlib.sha256(content).hexdigest():
+            continue
+        try:
+            items = json.loads(gzip.decompress(content).decode("utf-8"))["timelineItems"]
+            assert isinstance(items, list) and all(item_ok(i) for i in items)
+        except Exception:
+            failed.add(account)
+            continue
+        changed.setdefault(account, []).append((date, items))
+    stored = {}
+    for r in pq.read_table(os.path.join(folder, "timeline_item.parquet")).to_pylist():
+        version = r["last_saved"]
+        version = version.astimezone(dt.timezone.utc).replace(tzinfo=None) if version else instant(json.loads(r["json"]).get("lastSaved"))
+        key = r["item_id"].lower()
+        end = r["end_date"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        sort = (version, r["server_last_updated"] is not None and r["server_last_updated"].timestamp() or 0, r["item_id"], r["json"])
+        if key not in stored or sort > stored[key][0]:
+            stored[key] = (sort, r["place_id"], end, version)
+    result = {k: (v[1], v[2], v[3]) for k, v in stored.items()}
+    for account in sorted(changed):
+        if account in failed:
+            continue
+        occurrences = [(date, pos, item) for date, items in sorted(changed[account]) for pos, item in enumerate(items)]
+        runs, current = [], None
+        for date, pos, item in occurrences:
+            key = uuid_key(item["itemId"])
+            row = (instant(item["lastSaved"]), date, pos, item)
+            if current and current[0] == key:
+                current[1].append(row)
+            else:
+                current = (key, [row])
+                runs.append(current)
+        for key, members in runs:
+            best = max(members, key=lambda r: (r[0], r[1], r[2]))
+            version, item = best[0], best[3]
+            if key in stored and not version > stored[key][3]:
+                continue
+            place = item.get("place")
+            result[key] = (uuid_key(place["placeId"]) if place else None, instant(item["endDate"]), version)
+    return {(k, *v) for k, v in result.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_arrival_run_matches_model(spark, scale):
+    folder = data_dir(scale)
+    got = {tuple(r) for r in jobs.ingest_arrival(spark, folder).collect()}
+    assert got == arrival_model(folder)
