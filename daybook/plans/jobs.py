@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators import audit, dedup, documents, merge, profile
+from daybook.operators import activity, audit, dedup, documents, merge, profile
 from daybook.plans import ingest as runs
 from daybook.plans.store import SnapshotStore
 from daybook.session import new_run_dir, prepare, spread
@@ -160,6 +160,18 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_of(_raw(spark, folder))
 
 
+def item_samples_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.item_samples_summary(_raw(spark, folder))
+
+
+def place_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.place_name_history(_raw(spark, folder))
+
+
+def daily_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_activity_summary(_raw(spark, folder))
+
+
 def rebuild_tables(raw_files: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
     """place and timeline_item rebuilt from every stored document, newest version winning."""
     occ = documents.typed_occurrences(raw_files)
