@@ -314,10 +314,12 @@ def ingest_arrival(
     raw = refresh_raw(spark, listing, state, snapshot, exports_root)
     if not raw.n_incoming:
         return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
-    accepted = arrival_merge(state, raw.incoming)
-    place = snapshot.write("place", merge.overwrite_places(state.place, accepted, now))
+    # Accepted runs feed both table rewrites; staging them once keeps the run
+    # detection and the version lookup from being computed twice.
     runs_seen = Observation("accepted_runs")
-    accepted = accepted.observe(runs_seen, F.count(F.lit(1)).alias("n"))
+    accepted = arrival_merge(state, raw.incoming).observe(runs_seen, F.count(F.lit(1)).alias("n"))
+    accepted = snapshot.write("_staging/accepted", accepted)
+    place = snapshot.write("place", merge.overwrite_places(state.place, accepted, now))
     items = snapshot.write("timeline_item", merge.overwrite_items(state.timeline_item, accepted, now))
     counts = {
         "changed_files": raw.n_changed,
