@@ -1,6 +1,6 @@
-"""Reports on what the stored timelines describe: samples, place names, days.
+"""Reports on what the stored timelines describe: samples, place names, visits, days.
 
-All three read every stored document. Per-occurrence figures are computed
+All of them read every stored document. Per-occurrence figures are computed
 before any shuffle, so the large ``samples`` arrays never cross one; only
 scalars enter the aggregations, which combine partially on the map side (the
 hot place reduces to one row per map task).
@@ -92,15 +92,8 @@ def place_name_history(raw_files: DataFrame) -> DataFrame:
     return names.withColumn("n_names", F.count(F.lit(1)).over(Window.partitionBy("place_id")))
 
 
-def daily_activity_summary(raw_files: DataFrame) -> DataFrame:
-    """Per account and UTC day, the visits and trips of the current items.
-
-    Each item counts once, in its current version, on the day its
-    ``startDate`` falls (a missing or invalid start gives a NULL day). A visit
-    has ``isVisit`` true; every other item is a trip. Durations are
-    ``endDate - startDate`` in seconds, summed over the items that have both.
-    ``n_places`` counts the distinct places of the day's visits.
-    """
+def _current_activity(raw_files: DataFrame) -> DataFrame:
+    """The current version of every item with the fields the activity reports use."""
     occ = typed_occurrences(raw_files).filter(F.col("item_key").isNotNull())
     occ = occ.select(
         "item_key",
@@ -111,9 +104,40 @@ def daily_activity_summary(raw_files: DataFrame) -> DataFrame:
         instant(F.col("start_date")).alias("start"),
         "end_date",
     )
-    current = newest_per_key(
+    return newest_per_key(
         occ, "item_key", ["last_saved", *ORDER], ["account", "place_key", "is_visit", "start", "end_date"]
     )
+
+
+def place_visit_summary(raw_files: DataFrame) -> DataFrame:
+    """Per place, the visits among the current items: where people spend time.
+
+    ``n_visits`` counts current items with ``isVisit`` true and that place,
+    ``visit_seconds`` sums their ``endDate - startDate`` over the visits that
+    have both, ``mean_visit_seconds`` is that sum over those visits and
+    ``n_accounts`` counts the accounts visiting. The shared place is reduced
+    on the map side like every other key.
+    """
+    visits = _current_activity(raw_files).filter(F.col("is_visit") & F.col("place_key").isNotNull())
+    seconds = _seconds_between(F.col("start"), F.col("end_date"))
+    return visits.groupBy(F.col("place_key").alias("place_id")).agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        F.coalesce(F.sum(seconds), F.lit(0.0)).alias("visit_seconds"),
+        F.avg(seconds).alias("mean_visit_seconds"),
+        F.count_distinct("account").alias("n_accounts"),
+    )
+
+
+def daily_activity_summary(raw_files: DataFrame) -> DataFrame:
+    """Per account and UTC day, the visits and trips of the current items.
+
+    Each item counts once, in its current version, on the day its
+    ``startDate`` falls (a missing or invalid start gives a NULL day). A visit
+    has ``isVisit`` true; every other item is a trip. Durations are
+    ``endDate - startDate`` in seconds, summed over the items that have both.
+    ``n_places`` counts the distinct places of the day's visits.
+    """
+    current = _current_activity(raw_files)
     seconds = _seconds_between(F.col("start"), F.col("end_date"))
     visit = F.col("is_visit")
     return (

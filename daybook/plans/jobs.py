@@ -168,6 +168,10 @@ def place_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return activity.place_name_history(_raw(spark, folder))
 
 
+def place_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.place_visit_summary(_raw(spark, folder))
+
+
 def daily_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return activity.daily_activity_summary(_raw(spark, folder))
 
