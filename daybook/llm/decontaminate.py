@@ -126,6 +126,15 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
+def drop_contaminated(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep the documents that no evaluation item contaminates, all columns unchanged.
+
+    Rows that share a key go together if one of them is contaminated.
+    """
+    found = contamination(documents, items, key, text).where(contaminated()).select(F.col(key).alias("_bad")).distinct()
+    return documents.join(found, documents[key].eqNullSafe(found["_bad"]), "left_anti")
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages of 13 words in every document, and whether they contaminate it."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

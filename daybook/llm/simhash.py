@@ -139,6 +139,20 @@ def near_duplicates(
     return prints.join(by_print, "fingerprint").select(key, "fingerprint", "component_id")
 
 
+def drop_near_duplicates(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """Keep one document of each group: the one with the smallest key, all of its columns unchanged.
+
+    Rows equal in key and text are one document. Rows that share a key but not the text stay or go
+    each by its own group.
+    """
+    groups = near_duplicates(documents, key, text, shingle_words, max_bits)
+    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
+    rows = documents.join(kept, documents[key].eqNullSafe(kept["_kept"]), "left_semi")
+    return rows.withColumn("_print", F.xxhash64(text)).dropDuplicates([key, "_print"]).drop("_print")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, fingerprints at most 2 bits apart."""
     groups = near_duplicates(read_table(spark, folder, "documents"))
