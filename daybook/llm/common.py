@@ -39,6 +39,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Largest table that is sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Have a join send a table of this measured size to every executor; a larger one is left to a shuffle."""
+    return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
+
+
 def labelled_rows(
     documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_rows: int
 ) -> DataFrame:

@@ -1,10 +1,9 @@
 """Keep one copy of every line that repeats, exactly or nearly, across a corpus.
 
-Lines meet when a band of their MinHash signatures agrees. Within a band each line is
-compared with one representative first. Only lines that are still in another group
-than their representative are compared with the rest, so a large group of copies costs
-one comparison per line. Links are kept at an exact Jaccard similarity of
-character shingles, and one line of every connected group stays.
+Lines meet when a band of their MinHash signatures agrees. In each band a line is
+compared with one representative of those that share it, so a large group of copies costs a
+few comparisons per line instead of all pairs. Links are kept at an exact Jaccard
+similarity of character shingles, and one line of every connected group stays.
 """
 
 from __future__ import annotations
@@ -14,103 +13,101 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import cut, read_table
+from daybook.llm.common import broadcast_if_small, read_table, stored
 from daybook.llm.components import connected_components
 
 SHINGLE = 8  # bytes of UTF-8
-BANDS, ROWS = 8, 4  # two lines of similarity 0.8 meet with a probability of 0.985, of 0.9 with 0.9999
-# Words end at white space; scripts written without it count every character as a word.
-WORD_START = r"\s+|(?=[⺀-퟿豈-￯])"
-
-
-def _folded(line: Column) -> Column:
-    return F.lower(F.trim(line))
+# The 16 values of a signature form a square. Its bands are the rows, the columns and the diagonals
+# x XOR y = i, so that no two of them share more than one value. Two lines of similarity 0.8 meet
+# with a probability of 0.98, of 0.9 with 0.999.
+SIDE = range(4)
+BANDS = [
+    *([4 * i + j for j in SIDE] for i in SIDE),
+    *([4 * j + i for j in SIDE] for i in SIDE),
+    *([4 * j + (i ^ j) for j in SIDE] for i in SIDE),
+]
+# Words end at a space; in scripts written without spaces every character is a word.
+SPACELESS = "[\u2e80-\ud7ff\uf900-\uffef]"
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Every line that isn't blank: ``key``, ``print`` of its document, ``at`` and the folded ``line`` with its ``id``."""
+    """Every line that isn't blank: ``key``, ``print`` of its document, ``at`` and the trimmed ``line`` with its ``id``."""
     split = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    return split.withColumn("line", _folded(F.col("line"))).where("line <> ''").withColumn("id", F.xxhash64("line"))
+    return split.withColumn("line", F.trim("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """The buckets ``bucket`` of every distinct line ``id``.
+def _words(line: Column) -> Column:
+    in_ascii = F.octet_length(line) == F.char_length(line)  # the plain split is the faster one
+    return F.when(in_ascii, F.split(line, " ")).otherwise(F.split(line, f" |(?={SPACELESS})"))
 
-    The signature takes the character shingles that start with a word.
-    """
+
+def _bands(lines: DataFrame) -> DataFrame:
+    """The buckets ``bucket`` of every distinct line ``id``, from the character shingles that start with a word."""
     draw = Random(42)
-    words = F.split("line", WORD_START)
-    starts = lines.select("id", words.alias("words")).select("id", "words", F.posexplode("words").alias("at", "word"))
+    starts = lines.select("id", _words(F.col("line")).alias("words")).select("id", "words", F.posexplode("words").alias("at", "word"))
     following = [F.coalesce(F.get("words", F.col("at") + i), F.lit("")) for i in (1, 2)]
     shingle = F.substring(F.concat_ws(" ", "word", *following).cast("binary"), 1, SHINGLE)
     hashed = starts.select("id", F.xxhash64(shingle).alias("hash"))
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    buckets = [F.xxhash64(F.lit(band), *(f"m{band * ROWS + i}" for i in range(ROWS))) for band in range(BANDS)]
+    least = [F.min(F.col("hash").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(16)]
+    buckets = [F.xxhash64(F.lit(number), *(f"m{i}" for i in band)) for number, band in enumerate(BANDS)]
     return hashed.groupBy("id").agg(*least).select("id", F.explode(F.array(*buckets)).alias("bucket"))
 
 
+def _shingles(line: str) -> Column:
+    raw = F.col(line).cast("binary")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(raw) - SHINGLE + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(raw, i, F.lit(SHINGLE)))))
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``src``, ``dst`` of line ids whose shingle sets have at least this Jaccard similarity."""
-    pairs = cut(pairs.distinct())
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    raw = F.col("line").cast("binary")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(raw) - SHINGLE + 1, F.lit(1)))
-    texts = lines.select("id", "line").join(wanted, "id").groupBy("id").agg(F.first("line").alias("line"))
-    sets = cut(
-        texts.select("id", F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(raw, i, F.lit(SHINGLE))))).alias("set"))
-    )
-    left, right = (sets.select(F.col("id").alias(end), F.col("set").alias(f"{end}_set")) for end in ("src", "dst"))
-    common = F.size(F.array_intersect("src_set", "dst_set"))
-    return (
-        pairs.join(left, "src")
-        .join(right, "dst")
-        .where(common >= min_similarity * (F.size("src_set") + F.size("dst_set") - common))
-        .select("src", "dst")
+    pairs = stored(pairs.distinct())
+    wanted = stored(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
+    texts = stored(
+        lines.select("id", "line").join(broadcast_if_small(wanted, 16 * wanted.count()), "id").groupBy("id").agg(F.first("line").alias("line"))
     )
+    left, right = (texts.select(F.col("id").alias(end), F.col("line").alias(f"{end}_line")) for end in ("src", "dst"))
+    sets = pairs.join(left, "src").join(right, "dst").select("src", "dst", _shingles("src_line").alias("a"), _shingles("dst_line").alias("b"))
+    common = sets.select("src", "dst", F.size("a").alias("a"), F.size("b").alias("b"), F.size(F.array_intersect("a", "b")).alias("both"))
+    return common.where(F.col("both") >= min_similarity * (F.col("a") + F.col("b") - F.col("both"))).select("src", "dst")
 
 
 def line_groups(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Groups of similar lines: ``node`` and ``component``, both line ids, for every line with a similar one."""
-    bands = cut(_bands(lines))
-    shared = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").drop("last")
-    members = cut(bands.join(shared, "bucket"))
-    near = cut(_similar(members.where("id <> first").select(F.col("id").alias("src"), F.col("first").alias("dst")), lines, min_similarity))
-    groups = connected_components(near)
-
-    grouped = members.join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id", "left")
-    grouped = grouped.join(groups.select(F.col("node").alias("first"), F.col("component").alias("first_group")), "first", "left")
-    placed = cut(
-        grouped.select("bucket", "id", "first", F.coalesce("group", "id").alias("group"), F.coalesce("first_group", "first").alias("first_group"))
-    )
-    strays = placed.where("group <> first_group").select("bucket", F.col("id").alias("src"), F.col("group").alias("src_group"))
-    others = placed.where("id <> first").select("bucket", F.col("id").alias("dst"), F.col("group").alias("dst_group"))
-    rest = strays.join(others, "bucket").where("src_group <> dst_group")
-    late = _similar(rest.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")), lines, min_similarity)
-    return connected_components(near.unionByName(late))
+    bands = _bands(lines)
+    shared = bands.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = stored(bands.join(shared, "bucket"))
+    # Every bucket orders the lines in its own way, so a line meets another representative in each band.
+    drawn = F.min(F.col("id").bitwiseXOR(F.col("bucket")))
+    chosen = members.groupBy("bucket").agg(drawn.alias("drawn")).select("bucket", F.col("drawn").bitwiseXOR(F.col("bucket")).alias("other"))
+    pairs = members.join(chosen, "bucket").where("id <> other").select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst"))
+    return connected_components(_similar(pairs, lines, min_similarity))
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", min_similarity: float = 0.8) -> DataFrame:
     """Remove every line that a line kept elsewhere repeats, and add ``n_lines`` and ``n_removed``.
 
-    Lines are compared without regard to case and outer spaces. Of each group of similar lines
+    Lines are compared without their outer spaces. Of each group of similar lines
     the one in the document with the smallest ``key``, and there the first, stays. Blank lines are
     not compared and stay. All rows and columns stay; existing columns of the
     added names are replaced. A document may end up with an empty text; a null
     text stays null and has no lines. Rows equal in key and text are treated as one document and come out alike.
     """
     lines = _lines(documents, key, text)
-    places = cut(lines.select("key", "print", "at", "id"))
+    places = stored(lines.select("key", "print", "at", "id"))
     groups = line_groups(lines, min_similarity)
-    named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
-    place = F.struct(F.col("key").isNull().alias("last"), "key", "print", "at")
-    named = cut(named.select("group", place.alias("place")))
+    named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        F.coalesce("component", "id").alias("group"), F.struct(F.col("key").isNull().alias("last"), "key", "print", "at").alias("place")
+    )
     kept = named.groupBy("group").agg(F.min("place").alias("kept"), F.max("place").alias("other")).where("kept <> other")
-    removed = (
-        named.join(kept, "group")
+    removed = stored(
+        named.join(kept.drop("other"), "group")
         .where("place <> kept")
         .groupBy(F.col("place.key").alias("_key"), F.col("place.print").alias("_print"))
         .agg(F.collect_set("place.at").alias("_removed"))
     )
+    size = removed.agg(F.sum(F.size("_removed") * 8 + 64)).first()[0] or 0
+    removed = broadcast_if_small(removed, size)
     rows = documents.drop(*{"n_lines", "n_removed"} - {key, text})
     same = rows[key].eqNullSafe(removed["_key"]) & (F.xxhash64(rows[text]) == removed["_print"])
     split = F.split(text, "\n")

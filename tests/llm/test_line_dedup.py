@@ -13,7 +13,7 @@ def shingles(line):
 
 def expected(rows):
     places = [
-        ((key is None, key, at), line.strip(" ").lower())
+        ((key is None, key, at), line.strip(" "))
         for key, text in rows
         if text is not None
         for at, line in enumerate(text.split("\n"))
@@ -39,7 +39,7 @@ def test_matches_comparison_of_all_lines(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(500)]
     base = [" ".join(rng.choices(words, k=40)) for _ in range(12)]
-    rows = [(0, None), (1, ""), (2, "\n\n  \n"), (3, "x"), (4, "X \ny\nx"), (5, "雨の日は家で本を読むのが好きです。静かな音を聞きながら過ごします。" * 3)]
+    rows = [(0, None), (1, ""), (2, "\n\n  \n"), (3, "x"), (4, "x \ny\nx"), (5, "雨の日は家で本を読むのが好きです。静かな音を聞きながら過ごします。" * 3)]
     rows.append((6, rows[-1][1] + "雪"))
     rows.append((7, "long " * 20_000))
     for key in range(10, 60):
@@ -48,7 +48,7 @@ def test_matches_comparison_of_all_lines(spark):
             line = rng.choice(base).split()
             if rng.random() < 0.6:
                 line[rng.randrange(40)] = rng.choice(words)
-            lines.append(rng.choice([str, str.upper])(" ".join(line)))
+            lines.append(rng.choice(["", "  "]) + " ".join(line))
             lines.append(" ".join(rng.choices(words, k=rng.randint(1, 30))))
         rows.append((key, "\n".join(lines)))
     rows.append((None, base[0] + "\nonly under a null key"))
@@ -58,7 +58,7 @@ def test_matches_comparison_of_all_lines(spark):
 
 
 def test_repeated_rows_come_out_alike_and_empty_table(spark):
-    table = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "A b c\nd")], "id long, body string")
+    table = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, " a b c\nd")], "id long, body string")
     found = sorted(tuple(row) for row in drop_repeated_lines(table, "id", "body").collect())
     assert found == [(1, "a b c", 1, 0), (1, "a b c", 1, 0), (2, "d", 2, 1)]
     assert drop_repeated_lines(table.limit(0), "id", "body").count() == 0

@@ -19,7 +19,7 @@ def folder(spark, sf0001, tmp_path_factory):
     own = [
         (-1, PASSAGE),
         (-2, "a garden path leads down to the old stone well behind the house where nobody lives now"),
-        (-3, "A garden path leads down to the old stone well behind the house where nobody lives now\nand one more line that only this text has"),
+        (-3, "a garden path leads down to the old stone well behind the house where nobody lives now\nand one more line that only this text has"),
         (-4, None),
         (-5, ""),
     ]
@@ -40,10 +40,10 @@ def test_every_stage_takes_effect(spark, folder):
     texts = {row.doc_id: row.text for row in result.collect()}
     assert len(texts) == result.count()
     assert -1 not in texts
-    assert texts[-3] == "A garden path leads down to the old stone well behind the house where nobody lives now\nand one more line that only this text has"
+    assert texts[-3] == "a garden path leads down to the old stone well behind the house where nobody lives now\nand one more line that only this text has"
     assert -2 not in texts  # its only line is kept in another document, which leaves an empty text
     assert sum(not text for text in texts.values()) == 1
-    lines = [line.strip().lower() for text in texts.values() for line in (text or "").split("\n") if line.strip()]
+    lines = [line.strip() for text in texts.values() for line in (text or "").split("\n") if line.strip()]
     assert len(lines) == len(set(lines))
 
 
