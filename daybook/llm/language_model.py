@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.common import crc_fold, read_table, stored
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 END = b" "  # no word holds a space; the first word of a text follows an end
 SCORED, COUNTED, TUNING = 0, 1, 2  # what a document is used for; tuning documents are counted as well
 LEVELS = 48  # context frequencies by powers of two, the first for contexts never seen
