@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ SPACE = "▁"  # stands for a space in the vocabulary
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")  # no piece reaches across the ends of these
 MODEL_FILE = "piece_bpe_32k.model"
 # A task forgets the lattices it has built when it knows this many words, and takes so many characters at a time.
-KNOWN_WORDS, BLOCK_CHARS = 200_000, 2_000_000
+KNOWN_WORDS, BLOCK_CHARS = 100_000, 1_000_000
+BASE = 0x9E3779B97F4A7C15  # of the polynomial hashes that find pieces inside words
 
 
 def _escaped(character: str) -> str:
@@ -33,6 +35,11 @@ def _escaped(character: str) -> str:
     return character.encode("utf-8", "surrogateescape").decode("ascii", "surrogateescape")
 
 
+def _codes(words: list[str]) -> np.ndarray:
+    """The characters of all words in a row, as numbers above zero."""
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+
+
 def _uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Numbers from 0 up to 1 that depend on a seed and a place each, by the SplitMix64 mixing function."""
     x = seeds + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +65,7 @@ class PieceModel:
         if not text:
             return ""
         folded = text.decode("utf-8", "surrogateescape").replace(SPACE, _escaped(SPACE)).replace(" ", SPACE)
-        for character in set(folded) - self.ids.keys():
+        for character in [found for found in set(folded) if found not in self.ids]:
             folded = folded.replace(character, _escaped(character))
         return SPACE + folded
 
@@ -101,46 +108,75 @@ class Lattices:
     """
 
     def __init__(self, model: PieceModel) -> None:
-        self.model, self.longest = model, model.longest
+        self.longest = model.longest
+        self.powers = np.array([pow(BASE, i, 1 << 64) for i in range(self.longest + 1)], np.uint64)
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # by length: hashes in order, ids and weights
+        for length in {len(piece) for piece in model.ids}:
+            own = [piece for piece in model.ids if len(piece) == length]
+            codes = _codes(own).reshape(-1, length)
+            hashes = (codes * self.powers[length - 1 :: -1][:length]).sum(axis=1, dtype=np.uint64)
+            order = np.argsort(hashes)
+            ids = np.array([model.ids[piece] for piece in own], np.int32)[order]
+            self.pieces[length] = hashes[order], ids, np.array(model.weights)[ids]
         self._forget()
 
     def _forget(self) -> None:
         self.first_node: dict[str, int] = {}
         self.n_nodes = 0
-        self.new: tuple[list[float], list[int], list[int]] = ([], [], [])
         self.until, self.piece, self.length = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
-    def _add(self, word: str) -> int:
-        """Forward pass over a word; returns the number of its first node."""
-        first = self.first_node[word] = self.n_nodes
-        reached = [0.0]
-        get, weights = self.model.ids.get, self.model.weights
-        until, pieces, lengths = self.new
-        for end in range(1, len(word) + 1):
-            start = max(0, end - self.longest)
-            found = [(reached[at] + weights[i], i, end - at) for at in range(start, end) if (i := get(word[at:end])) is not None]
-            top = max(found)[0]
-            shares = [math.exp(chance - top) for chance, _, _ in found]
-            total, so_far, node = sum(shares), 0.0, first + end
-            for share, (_, i, length) in zip(shares, found, strict=True):
-                so_far += share
-                until.append(node + so_far / total)
-                pieces.append(i)
-                lengths.append(length)
-            until[-1] = node + 1.0
-            reached.append(top + math.log(total))
-        self.n_nodes += len(word) + 1
-        return first
+    def _edges(self, end: int, hashes: deque, reached: deque, n: int) -> tuple[np.ndarray, ...]:
+        """Word, piece, length and log-probability of all pieces that end at a position of the first ``n`` words."""
+        found = []
+        for length in range(1, min(end, self.longest) + 1):
+            if length in self.pieces:
+                known, ids, weights = self.pieces[length]
+                own = hashes[0] - hashes[length][:n] * self.powers[length]
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                word = np.flatnonzero(known[at] == own)
+                at = at[word]
+                found.append((word, ids[at], np.full(len(word), length, np.int32), reached[length - 1][word] + weights[at]))
+        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+        order = np.argsort(columns[0], kind="stable")
+        return tuple(column[order] for column in columns)
+
+    def _add(self, words: list[str]) -> None:
+        """Forward pass over new words, one position of all of them at a time."""
+        words.sort(key=len, reverse=True)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        codes, starts = _codes(words), np.cumsum(sizes) - sizes
+        first = self.n_nodes + starts + np.arange(len(words))
+        self.first_node.update(zip(words, first.tolist(), strict=True))
+        self.n_nodes += int(sizes.sum()) + len(words)
+        # The newest position stands first; as many are kept as a piece is long.
+        hashes = deque([np.zeros(len(words), np.uint64)], self.longest + 1)
+        reached = deque([np.zeros(len(words))], self.longest)
+        edges = []
+        for end in range(1, int(sizes[0]) + 1):
+            n = int(np.searchsorted(-sizes, -end, side="right"))
+            hashes.appendleft(hashes[0][:n] * np.uint64(BASE) + codes[starts[:n] + end - 1])
+            word, piece, length, chance = self._edges(end, hashes, reached, n)
+            last = np.cumsum(np.bincount(word, minlength=n)) - 1
+            begin = np.concatenate([[0], last[:-1] + 1])
+            top = np.maximum.reduceat(chance, begin)
+            share = np.exp(chance - top[word])
+            total, so_far = np.add.reduceat(share, begin), np.cumsum(share)
+            so_far = (so_far - (so_far[begin] - share[begin])[word]) / total[word]
+            so_far[last] = 1.0
+            edges.append(((first[word] + end) + np.minimum(so_far, 1.0), piece, length))
+            reached.appendleft(top + np.log(total))
+        new = [np.concatenate(column) for column in zip(*edges, strict=True)]
+        order = np.argsort(new[0], kind="stable")
+        self.until, self.piece, self.length = (
+            np.concatenate([old, column[order]]) for old, column in zip((self.until, self.piece, self.length), new, strict=True)
+        )
 
     def nodes_of(self, words: list[str]) -> np.ndarray:
         """The first node of every word; unknown words are added."""
         if len(self.first_node) > KNOWN_WORDS:
             self._forget()
-        for word in set(words) - self.first_node.keys():
-            self._add(word)
-        arrays = zip((self.until, self.piece, self.length), self.new, strict=True)
-        self.until, self.piece, self.length = (np.concatenate([old, np.array(new, old.dtype)]) for old, new in arrays)
-        self.new = ([], [], [])
+        if new := [word for word in set(words) if word not in self.first_node]:
+            self._add(new)
         return np.fromiter(map(self.first_node.__getitem__, words), np.int64, len(words))
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
