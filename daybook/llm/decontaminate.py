@@ -9,10 +9,12 @@ and the words there equal the window's.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import cut, read_table, stored
+from daybook.llm.common import BROADCAST_BYTES, broadcast_if_small, cut, read_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -45,6 +47,17 @@ def item_windows(items: DataFrame, item_key: str, text: str, window: int) -> Dat
     )
 
 
+def _covered(spans: Column) -> Column:
+    """Number of words inside any of the spans."""
+
+    def add(state: Column, span: Column) -> Column:
+        end = span["start"] + span["length"]
+        new = F.greatest(end - F.greatest(span["start"], state["end"]), F.lit(0))
+        return F.struct((state["words"] + new).alias("words"), F.greatest(end, state["end"]).alias("end"))
+
+    return F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), add, lambda state: state["words"])
+
+
 def contamination(
     documents: DataFrame,
     items: DataFrame,
@@ -71,7 +84,7 @@ def contamination(
     item_words = distinct_windows.select("window_text", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
     item_words = item_words.withColumn("token", _word_key(F.col("word")))
     vocabulary = stored(item_words.select("token").distinct())
-    frequency = tokens.select(_word_key(F.col("_word")).alias("token")).join(vocabulary, "token").groupBy("token").count()
+    frequency = tokens.select(_word_key(F.col("_word")).alias("token")).join(broadcast_if_small(vocabulary, 16 * vocabulary.count()), "token").groupBy("token").count()
     index = stored(
         item_words.join(frequency, "token")  # a window with a word that no document has cannot occur
         .groupBy("window_text", "length")
@@ -81,33 +94,31 @@ def contamination(
     )
     start = F.col("_at") - F.col("offset")
     passage = F.array_join(F.slice("_words", start + 1, F.col("length")), " ")
-    hits = cut(
-        tokens.join(
-            index,
-            (_word_key(F.col("_word")) == F.col("token"))
-            & (start >= 0)
-            & (start + F.col("length") <= F.size("_words"))
-            & (F.translate(passage, UPPER, LOWER) == F.col("window_text")),
+
+    def meetings(part: DataFrame) -> DataFrame:
+        same_word = _word_key(F.col("_word")) == F.col("token")
+        inside = (start >= 0) & (start + F.col("length") <= F.size("_words"))
+        same_text = F.translate(passage, UPPER, LOWER) == F.col("window_text")
+        return tokens.join(part, same_word & inside & same_text).select(
+            "_key", "_print", start.alias("start"), "length", F.xxhash64("window_text").alias("window")
         )
-        .select("_key", "_print", start.alias("start"), "length", F.xxhash64("window_text").alias("window"))
-        .distinct()
-    )
-    hit_words = (
-        hits.select("_key", "_print", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at"))
-        .distinct()
+
+    # A word meets the index together with its whole text, which must not be shuffled once per word. The
+    # index therefore goes to the documents, in as many blocks as its size asks for.
+    n_blocks = 1 + 256 * index.count() // BROADCAST_BYTES
+    blocks = [index.where(F.pmod(F.xxhash64("window_text"), F.lit(n_blocks)) == block) for block in range(n_blocks)]
+    hits = (
+        reduce(DataFrame.unionByName, (meetings(F.broadcast(block)) for block in blocks))
         .groupBy("_key", "_print")
-        .agg(F.count("*").alias("n_hit"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("window").alias("windows"))
     )
-    hit_items = (
-        hits.select("_key", "_print", "window")
-        .distinct()
+    hits = cut(hits.select("_key", "_print", _covered(F.col("spans")).alias("n_hit"), "windows"))
+    found = (
+        hits.select("_key", "_print", "n_hit", F.explode("windows").alias("window"))
         .join(members, "window")
-        .groupBy("_key", "_print")
+        .groupBy("_key", "_print", "n_hit")
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
-    found = hit_words.join(hit_items, _same(hit_words, hit_items)).select(
-        hit_words["_key"], hit_words["_print"], "n_hit", "items"
-    )
     counted = rows.select("_key", "_print", F.coalesce(F.greatest(F.size("_words"), F.lit(0)), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(found, _same(counted, found), "left").select(
         counted["_key"].alias(key),
