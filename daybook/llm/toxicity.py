@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import crc_fold, labelled_rows, read_table
+from daybook.llm.common import crc_fold, labelled_rows, read_table, stored
 
 # Most labelled documents that the machine is fitted on.
 MAX_TRAINING_ROWS = 20_000
@@ -59,30 +59,26 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(margins, -50, 50)))
 
 
-def _telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _telling_terms(found: DataFrame, share: float) -> list[int]:
     """The hashed terms that are most clearly more frequent with label 1, by chi-squared.
 
     Terms that speak for label 0 are left out: a toxic remark in an otherwise harmless text stays toxic.
     """
-    size = 1 << HASH_BITS
-    none = np.zeros(0, np.int64)
-    with_1 = np.bincount(np.concatenate([none, *(t for t, y in zip(terms, labels, strict=True) if y)]).astype(int), minlength=size)
-    with_0 = np.bincount(np.concatenate([none, *(t for t, y in zip(terms, labels, strict=True) if not y)]).astype(int), minlength=size)
-    share = labels.mean()
-    both = with_0 + with_1
-    strength = np.where((both >= 5) & (with_1 > both * share), (with_1 - both * share) ** 2 / (both * share * (1 - share) + 1), 0)
-    best = np.argsort(-strength, kind="stable")[:N_TERMS]
-    return best[strength[best] > 0]
+    terms = found.select("label", F.explode("terms").alias("term")).groupBy("term")
+    counts = terms.agg(F.count("*").alias("n"), (F.sum("label") - F.count("*") * share).alias("excess"))
+    strength = F.col("excess") ** 2 / (F.col("n") * share * (1 - share) + 1)
+    return [row.term for row in counts.where("n >= 5 and excess > 0").orderBy(F.desc(strength), "term").limit(N_TERMS).collect()]
 
 
-def fit_machine(terms: list[np.ndarray], labels: np.ndarray, steps: int = 250, decay: float = 2e-4) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss over all rows at once.
+def fit_machine(
+    terms: list[np.ndarray], labels: np.ndarray, chosen: list[int], steps: int = 250, decay: float = 2e-4
+) -> FactorizationMachine:
+    """Fit weights and vectors of the chosen terms by Adam on the logistic loss over all rows at once.
 
-    Without both labels the machine gives the smoothed share of label 1 everywhere.
+    Without chosen terms the machine gives the smoothed share of label 1 everywhere.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = np.log(share / (1 - share))
-    chosen = _telling_terms(terms, labels) if len(np.unique(labels)) == 2 else np.zeros(0, int)
     slot = np.full(1 << HASH_BITS, len(chosen), np.int32)
     slot[chosen] = np.arange(len(chosen))
     present = np.zeros((len(terms), len(chosen) + 1), np.float32)
@@ -112,15 +108,22 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, steps: int = 250, d
 
 
 def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
-    """Fit the machine to ``text`` (bytes) and ``label`` rows; their terms must fit into the driver's memory."""
+    """Fit the machine to ``text`` (bytes) and ``label`` rows; only their telling terms come to the driver.
+
+    Without both labels it gives the smoothed share of label 1 everywhere.
+    """
 
     @F.pandas_udf("array<int>")
     def terms(texts: pd.Series) -> pd.Series:
         return pd.Series([hashed_terms(text).astype(np.int32) for text in texts])
 
+    found = stored(labelled.select(terms("text").alias("terms"), "label"))
+    share = found.agg(F.avg("label")).first()[0] or 0.0
+    chosen = _telling_terms(found, share) if 0 < share < 1 else []
+    own = F.array_sort(F.array_intersect("terms", F.array(*map(F.lit, chosen)).cast("array<int>")))
     # The order of the rows must not change the sums.
-    rows = sorted(((r.label, tuple(r.terms)) for r in labelled.select(terms("text").alias("terms"), "label").toPandas().itertuples()))
-    return fit_machine([np.array(found, np.int64) for _, found in rows], np.array([label for label, _ in rows], float))
+    rows = sorted((row.label, row.terms) for row in found.select("label", own.alias("terms")).collect())
+    return fit_machine([np.array(held, np.int64) for _, held in rows], np.array([label for label, _ in rows], float), chosen)
 
 
 def score_toxicity(
