@@ -65,7 +65,7 @@ def fit_quality(labelled: DataFrame) -> AdditiveModel:
         return pd.Series([text_features(text) for text in texts])
 
     rows = labelled.select(features("text").alias("features"), "label").toPandas()
-    rows = rows.iloc[np.lexsort([*np.array(rows.features.to_list()).reshape(len(rows), -1).T, rows.label])]  # fixed order of sums
+    rows = rows.iloc[np.lexsort([*np.array(rows.features.to_list()).reshape(-1, 14).T, rows.label])]  # fixed order of sums
     return fit_additive(np.array(rows.features.to_list(), float).reshape(-1, 14), rows.label.to_numpy(float))
 
 
