@@ -15,9 +15,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_document(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; unparseable text gives NULL."""
-    return F.try_parse_json(_col(text))
+# Every text up to this many bytes fits into a VARIANT.
+ALWAYS_FITS = 16 << 20
+
+
+def parse_document(text: Column | str, name: Column | str | None = None) -> Column:
+    """Parse JSON text into a VARIANT; unparseable text gives NULL.
+
+    A VARIANT has a size limit. A larger document that cannot be parsed stops the job with an
+    error that gives ``name``, so that its rows never go missing unnoticed.
+    """
+    text = _col(text)
+    label = F.lit("(unnamed)") if name is None else F.coalesce(_col(name), F.lit("(unnamed)"))
+    stop = F.raise_error(F.concat(F.lit("document cannot be parsed or is too large: "), label))
+    parsed = F.try_parse_json(text)
+    return F.when(F.octet_length(text) > ALWAYS_FITS, F.coalesce(parsed, stop.cast("string").try_cast("variant"))).otherwise(parsed)
 
 
 def timeline_items(doc: Column | str) -> Column:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, time, optional fraction, then Z or a +hh:mm / -hh:mm offset.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+# Date, time with an optional fraction, then Z or the sign, hours and minutes of an offset.
+RFC3339_PATTERN = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+    r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))\z"
+)
 
 
 def is_rfc3339(text: Column) -> Column:
@@ -23,8 +26,16 @@ def instant(text: Column) -> Column:
 
     Fractions beyond microseconds are truncated; leap seconds are rejected.
     """
-    canonical = F.upper(F.regexp_replace(text, r"^(.{10})[t ]", "$1T"))
-    return F.when(text.rlike(RFC3339_PATTERN), canonical.try_cast("timestamp"))
+
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, RFC3339_PATTERN, group)
+
+    local = F.concat(part(1), F.lit("T"), part(2), F.lit("Z")).try_cast("timestamp")
+    # The offset is taken off by arithmetic: the cast knows none beyond 18 hours.
+    minutes = part(4).cast("int") * 60 + part(5).cast("int")
+    ahead = F.when(part(3) == "", 0).when(part(3) == "-", -minutes).otherwise(minutes).cast("long")
+    return F.when(text.rlike(RFC3339_PATTERN), F.timestamp_micros(F.unix_micros(local) - ahead * 60_000_000))
 
 
 def format_instant(ts: Column) -> Column:

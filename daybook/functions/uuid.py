@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _HEX = "[0-9A-Fa-f]"
 _HYPHENATED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
 # Accepted spellings: 32 hex digits, hyphenated 8-4-4-4-12, braced, or urn:uuid: prefixed.
-UUID_PATTERN = rf"^({_HEX}{{32}}|{_HYPHENATED}|\{{{_HYPHENATED}\}}|urn:uuid:{_HYPHENATED})$"
+UUID_PATTERN = rf"^({_HEX}{{32}}|{_HYPHENATED}|\{{{_HYPHENATED}\}}|urn:uuid:{_HYPHENATED})\z"
 
 
 def is_uuid(text: Column) -> Column:

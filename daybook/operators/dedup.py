@@ -186,7 +186,8 @@ def latest_per_run(occ: DataFrame) -> DataFrame:
 
 def latest_per_run_report(raw_files: DataFrame) -> DataFrame:
     """``account, seq, item_id, date, pos, last_saved, run_length`` per run of stored occurrences."""
-    return latest_per_run(typed_occurrences(raw_files)).select(
+    needed = typed_occurrences(raw_files).select("account", "date", "pos", "item_key", "last_saved")
+    return latest_per_run(needed).select(
         "account", "seq", F.col("item_key").alias("item_id"), "date", "pos", "last_saved", "run_length"
     )
 

@@ -27,7 +27,7 @@ OCCURRENCE_KEY = ["account", "date", "pos"]
 
 def parsed_raw_files(raw_files: DataFrame) -> DataFrame:
     """raw_files with the stored JSON text parsed into ``doc`` (VARIANT)."""
-    return raw_files.select("account", "date", parse_document("json").alias("doc"))
+    return raw_files.select("account", "date", parse_document("json", F.concat_ws("/", "account", "date")).alias("doc"))
 
 
 def occurrences(docs: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -247,11 +247,12 @@ def upgrade_stored_tables(spark: SparkSession, folder: str, migration_time: date
     cannot be filled fails the job and leaves no readable snapshot.
     """
     t = _state(spark, folder)
-    store = _store(spark)
-    snapshot = store.begin()
+    upgraded = [audit.upgrade_table(table, migration_time) for table in (t.timeline_item, t.place)]
+    for table in upgraded:  # a row that cannot be filled stops the job here, before anything is written
+        table.write.format("noop").mode("overwrite").save()
+    snapshot = _store(spark).begin()
     snapshot.write("raw_files", t.raw_files)
-    items = snapshot.write("timeline_item", audit.upgrade_table(t.timeline_item, migration_time))
-    place = snapshot.write("place", audit.upgrade_table(t.place, migration_time))
+    items, place = snapshot.write("timeline_item", upgraded[0]), snapshot.write("place", upgraded[1])
     snapshot.commit({"migration_time": migration_time.isoformat()})
     cols = ["last_saved", "server_last_updated"]
     return items.select(F.lit("timeline_item").alias("kind"), F.col("item_id").alias("id"), *cols).unionByName(

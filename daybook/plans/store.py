@@ -79,6 +79,11 @@ class SnapshotStore:
         names = [s.getPath().getName().split("-", 1)[0] for s in fs.listStatus(jpath)]
         return [int(n) for n in names if n.isdigit()]
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name stands in the store."""
+        fs, jpath = _fs(self.spark, f"{self.root}/{name}")
+        return fs.exists(jpath)
+
     def latest_path(self) -> str | None:
         committed = self._committed()
         return committed[-1][1] if committed else None

@@ -44,13 +44,16 @@ BINARY_FILE_SCHEMA = T.StructType(
 def read_export_listing(spark: SparkSession, exports_root: str) -> DataFrame:
     """List every file below the export root with the binary file source.
 
-    Spark itself skips names starting with '.' or '_'; everything else is
-    listed and ``scan_exports`` decides what is a daily file.
+    Only ``*.gz`` files are listed, as no other file is ever read; Spark itself skips names
+    starting with '.' or '_'. ``scan_exports`` decides what is a daily file. A
+    missing root is an error.
     """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.gz")
         .load(exports_root)
+        .withColumnRenamed("modificationTime", "modification_time")
         .withColumn("path", F.regexp_replace("path", "^file:", ""))
     )
 
@@ -127,7 +130,7 @@ def decode_exports(files: DataFrame) -> DataFrame:
     ``doc`` is NULL exactly when ``error`` is set. Content bytes are dropped.
     """
     decoded = files.withColumn("_decoded", gunzip_json("content")).drop("content")
-    doc = parse_document(F.col("_decoded.text"))
+    doc = parse_document(F.col("_decoded.text"), "path")
     return (
         decoded.withColumn("doc", doc)
         .withColumn(
