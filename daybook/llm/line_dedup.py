@@ -1,33 +1,27 @@
 """Keep one copy of every line that repeats, exactly or nearly, across a corpus.
 
 Lines meet when a band of their MinHash signatures agrees. In each band a line is
-compared with one representative of those that share it, so a large group of copies costs a
+compared with two representatives of those that share it, so a large group of copies costs a
 few comparisons per line instead of all pairs. Links are kept at an exact Jaccard
 similarity of character shingles, and one line of every connected group stays.
+Signatures and similarities are computed on Arrow batches; Spark groups and joins the lines.
 """
 
 from __future__ import annotations
 
-from random import Random
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.common import broadcast_if_small, read_table, stored
 from daybook.llm.components import connected_components
 
-SHINGLE = 8  # bytes of UTF-8
-# The 16 values of a signature form a square. Its bands are the rows, the columns and the diagonals
-# x XOR y = i, so that no two of them share more than one value. Two lines of similarity 0.8 meet
-# with a probability of 0.98, of 0.9 with 0.999.
-SIDE = range(4)
-BANDS = [
-    *([4 * i + j for j in SIDE] for i in SIDE),
-    *([4 * j + i for j in SIDE] for i in SIDE),
-    *([4 * j + (i ^ j) for j in SIDE] for i in SIDE),
-]
-# Words end at a space; in scripts written without spaces every character is a word.
-SPACELESS = "[\u2e80-\ud7ff\uf900-\uffef]"
+SHINGLE = 8  # bytes of UTF-8, so that a shingle is one 64-bit number
+# Two lines of similarity 0.8 agree in a band with a probability of 0.993, of 0.9 with 0.9999.
+BANDS, BAND_VALUES = 7, 3
+# Shingles that are hashed at a time.
+BLOCK = 1 << 17
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -36,27 +30,55 @@ def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     return split.withColumn("line", F.trim("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
 
 
-def _words(line: Column) -> Column:
-    in_ascii = F.octet_length(line) == F.char_length(line)  # the plain split is the faster one
-    return F.when(in_ascii, F.split(line, " ")).otherwise(F.split(line, f" |(?={SPACELESS})"))
-
-
-def _bands(lines: DataFrame) -> DataFrame:
-    """The buckets ``bucket`` of every distinct line ``id``, from the character shingles that start with a word."""
-    draw = Random(42)
-    starts = lines.select("id", _words(F.col("line")).alias("words")).select("id", "words", F.posexplode("words").alias("at", "word"))
-    following = [F.coalesce(F.get("words", F.col("at") + i), F.lit("")) for i in (1, 2)]
-    shingle = F.substring(F.concat_ws(" ", "word", *following).cast("binary"), 1, SHINGLE)
-    hashed = starts.select("id", F.xxhash64(shingle).alias("hash"))
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(draw.getrandbits(63)))).alias(f"m{i}") for i in range(16)]
-    buckets = [F.xxhash64(F.lit(number), *(f"m{i}" for i in band)) for number, band in enumerate(BANDS)]
-    return hashed.groupBy("id").agg(*least).select("id", F.explode(F.array(*buckets)).alias("bucket"))
-
-
-def _shingles(line: str) -> Column:
-    raw = F.col(line).cast("binary")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(raw) - SHINGLE + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(raw, i, F.lit(SHINGLE)))))
+def _shingles(raw: np.ndarray) -> np.ndarray:
+    """The shingle that starts at each byte, as a number; there must be at least one."""
+    found = np.empty(len(raw) - SHINGLE + 1, np.uint64)
+    for shift in range(min(SHINGLE, len(found))):
+        own = found[shift::SHINGLE]
+        own[:] = np.frombuffer(raw, "<u8", len(own), shift)
+    return found
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def line_bands(lines: pa.Array) -> pa.Array:
+    """The buckets of each line, one a band; none for a line shorter than a shingle, which is similar to no other."""
+    lines = lines.cast(pa.large_binary())
+    ends = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
+    raw = np.frombuffer(lines.buffers()[2], np.uint8)
+    draws = np.random.default_rng(42).integers(0, 1 << 63, BANDS * BAND_VALUES, np.uint64)
+    least = np.full((len(draws), len(lines)), np.iinfo(np.uint64).max, np.uint64)
+    last = ends[-1] - SHINGLE + 1
+    for start in range(ends[0], last, BLOCK):
+        stop = min(start + BLOCK, last)
+        hashes = np.append(_mixed(_shingles(raw[start : stop + SHINGLE - 1])), np.uint64(0))
+        near = np.arange(np.searchsorted(ends, start, "right") - 1, np.searchsorted(ends, stop))
+        spans = np.stack([np.maximum(ends[near], start), np.minimum(ends[near + 1] - SHINGLE + 1, stop)], axis=1) - start
+        held = spans[:, 0] < spans[:, 1]
+        near, spans = near[held], spans[held].ravel()
+        if len(near):
+            for own, draw in zip(least, draws, strict=True):
+                own[near] = np.minimum(own[near], np.minimum.reduceat(hashes ^ draw, spans)[::2])
+    buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
+    for values in least.reshape(BANDS, BAND_VALUES, -1).swapaxes(0, 1):
+        buckets = _mixed(buckets ^ values)
+    whole = np.diff(ends) >= SHINGLE
+    offsets = np.concatenate([[0], np.cumsum(whole * BANDS)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, buckets.T[whole].ravel().view(np.int64))
+
+
+def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of common shingles of two lines, each at least a shingle long."""
+    found = np.empty(len(left))
+    for i, pair in enumerate(zip(left, right, strict=True)):
+        a, b = (np.unique(_shingles(np.frombuffer(line.as_buffer(), np.uint8))) for line in pair)
+        both = np.sort(np.concatenate([a, b]), kind="stable")
+        common = np.count_nonzero(both[1:] == both[:-1])
+        found[i] = common / (len(both) - common)
+    return pa.array(found)
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -64,23 +86,27 @@ def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataF
     pairs = stored(pairs.distinct())
     wanted = stored(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
     texts = stored(
-        lines.select("id", "line").join(broadcast_if_small(wanted, 16 * wanted.count()), "id").groupBy("id").agg(F.first("line").alias("line"))
+        lines.select("id", F.col("line").cast("binary").alias("line"))
+        .join(broadcast_if_small(wanted, 16 * wanted.count()), "id")
+        .groupBy("id")
+        .agg(F.first("line").alias("line"))
     )
     left, right = (texts.select(F.col("id").alias(end), F.col("line").alias(f"{end}_line")) for end in ("src", "dst"))
-    sets = pairs.join(left, "src").join(right, "dst").select("src", "dst", _shingles("src_line").alias("a"), _shingles("dst_line").alias("b"))
-    common = sets.select("src", "dst", F.size("a").alias("a"), F.size("b").alias("b"), F.size(F.array_intersect("a", "b")).alias("both"))
-    return common.where(F.col("both") >= min_similarity * (F.col("a") + F.col("b") - F.col("both"))).select("src", "dst")
-
-
-def line_groups(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """Groups of similar lines: ``node`` and ``component``, both line ids, for every line with a similar one."""
-    bands = _bands(lines)
-    shared = bands.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(bands.join(shared, "bucket"))
-    # Every bucket orders the lines in its own way, so a line meets another representative in each band.
-    drawn = F.min(F.col("id").bitwiseXOR(F.col("bucket")))
-    chosen = members.groupBy("bucket").agg(drawn.alias("drawn")).select("bucket", F.col("drawn").bitwiseXOR(F.col("bucket")).alias("other"))
-    pairs = members.join(chosen, "bucket").where("id <> other").select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst"))
+    similarity = F.arrow_udf(jaccard, "double")
+    return pairs.join(left, "src").join(right, "dst").where(similarity("src_line", "dst_line") >= min_similarity).select("src", "dst")
+
+
+def line_groups(bands: DataFrame, lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Groups of similar lines: ``node`` and ``component``, both line ids, for every line with a similar one.
+
+    ``bands`` holds the ``id`` and ``bands`` of every line, ``lines`` its ``id`` and ``line``.
+    """
+    members = bands.groupBy("id").agg(F.first("bands").alias("bands")).select("id", F.explode("bands").alias("bucket"))
+    # Every bucket orders the lines in its own way, so a line meets other representatives in each band.
+    drawn = F.col("id").bitwiseXOR(F.col("bucket"))
+    ends = members.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low <> high")
+    met = members.join(ends, "bucket").select("id", F.explode(F.array(*(F.col(end).bitwiseXOR(F.col("bucket")) for end in ("low", "high")))).alias("other"))
+    pairs = met.where("id <> other").select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst"))
     return connected_components(_similar(pairs, lines, min_similarity))
 
 
@@ -94,9 +120,10 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     text stays null and has no lines. Rows equal in key and text are treated as one document and come out alike.
     """
     lines = _lines(documents, key, text)
-    places = stored(lines.select("key", "print", "at", "id"))
-    groups = line_groups(lines, min_similarity)
-    named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    bands = F.arrow_udf(line_bands, "array<long>")
+    places = stored(lines.select("key", "print", "at", "id", bands(F.col("line").cast("binary")).alias("bands")))
+    groups = line_groups(places.select("id", "bands"), lines, min_similarity)
+    named = places.drop("bands").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.coalesce("component", "id").alias("group"), F.struct(F.col("key").isNull().alias("last"), "key", "print", "at").alias("place")
     )
     kept = named.groupBy("group").agg(F.min("place").alias("kept"), F.max("place").alias("other")).where("kept <> other")

@@ -2,7 +2,9 @@
 
 import random
 
-from daybook.llm.line_dedup import SHINGLE, drop_repeated_lines
+import pyarrow as pa
+
+from daybook.llm.line_dedup import BANDS, SHINGLE, drop_repeated_lines, jaccard, line_bands
 from tests.llm.test_components import union_find
 
 
@@ -62,3 +64,24 @@ def test_repeated_rows_come_out_alike_and_empty_table(spark):
     found = sorted(tuple(row) for row in drop_repeated_lines(table, "id", "body").collect())
     assert found == [(1, "a b c", 1, 0), (1, "a b c", 1, 0), (2, "d", 2, 1)]
     assert drop_repeated_lines(table.limit(0), "id", "body").count() == 0
+
+
+def test_long_lines_and_sliced_batches_get_the_same_buckets():
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("abcdefgh ", k=size)).encode() for size in (3, 8, 300_000, 9, 7, 40, 131_080, 8)]
+    whole = line_bands(pa.array(lines)).to_pylist()
+    assert [len(found) for found in whole] == [BANDS if len(line) >= SHINGLE else 0 for line in lines]
+    assert whole == [line_bands(pa.array([line])).to_pylist()[0] for line in lines]
+    assert line_bands(pa.array(lines)[2:5]).to_pylist() == whole[2:5]
+
+
+def test_most_similar_lines_share_a_bucket():
+    rng = random.Random(6)
+    met = 0
+    for _ in range(300):
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(40)]
+        other = [*words[:35], *("".join(rng.choices("abcdefghij", k=6)) for _ in range(3)), *words[38:]]
+        left, right = (pa.array([" ".join(line).encode()]) for line in (words, other))
+        assert jaccard(left, right)[0].as_py() >= 0.8
+        met += bool(set(line_bands(left)[0].as_py()) & set(line_bands(right)[0].as_py()))
+    assert met >= 290
