@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.json import object_map
-from daybook.operators.dedup import current_items_with_place, place_payload_fingerprint
+from daybook.operators.dedup import current_items_with_place, item_candidates, place_candidates, place_payload_fingerprint
 from daybook.operators.documents import parsed_raw_files, raw_occurrences, typed_occurrences, with_item_fields
 
 DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -106,13 +106,14 @@ def item_version_lag(raw_files: DataFrame) -> DataFrame:
 
 def items_per_place(raw_files: DataFrame) -> DataFrame:
     """Current items per place with the place's current name and their end-date span."""
-    current = current_items_with_place(raw_files).filter(F.col("place_id").isNotNull())
-    return current.groupBy("place_id").agg(
-        F.first("place_name").alias("place_name"),
-        F.count(F.lit(1)).alias("n_items"),
-        F.min("end_date").alias("first_end"),
-        F.max("end_date").alias("last_end"),
-    )
+    occ = typed_occurrences(raw_files)
+    items = item_candidates(occ, payload=False).filter(F.col("place_key").isNotNull())
+    # Items are counted before they meet the names, so the common place is one row per task there.
+    counts = items.groupBy(F.col("place_key").alias("place_id")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.min("end_date").alias("first_end"), F.max("end_date").alias("last_end")
+    )
+    names = place_candidates(occ, payload=False).select(F.col("place_key").alias("place_id"), "place_name")
+    return counts.join(names, "place_id", "left").select("place_id", "place_name", "n_items", "first_end", "last_end")
 
 
 def approx_items_per_account(raw_files: DataFrame, lg_config_k: int = 14) -> DataFrame:

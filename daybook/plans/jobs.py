@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators import activity, audit, dedup, documents, merge, profile
+from daybook.operators import activity, audit, dedup, documents, merge, mobility, profile
 from daybook.plans import ingest as runs
 from daybook.plans.store import SnapshotStore
 from daybook.session import new_run_dir, prepare, spread
@@ -176,6 +176,26 @@ def daily_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return activity.daily_activity_summary(_raw(spark, folder))
 
 
+def location_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every location fix of the current items, written as a table divided by UTC day and read back."""
+    fixes = mobility.location_fixes(_raw(spark, folder)).withColumn("day", F.to_date("fix_time"))
+    target = f"{new_run_dir(spark, 'location_fixes')}/location_fixes"
+    fixes.hint("rebalance", "day").write.partitionBy("day").parquet(target)
+    return spark.read.schema(fixes.schema).parquet(target).drop("day")
+
+
+def trip_distances(spark: SparkSession, folder: str) -> DataFrame:
+    return mobility.trip_distances(_raw(spark, folder))
+
+
+def place_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return mobility.place_transitions(_raw(spark, folder))
+
+
+def untracked_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return mobility.untracked_gaps(_raw(spark, folder))
+
+
 def rebuild_tables(raw_files: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
     """place and timeline_item rebuilt from every stored document, newest version winning."""
     occ = documents.typed_occurrences(raw_files)

@@ -124,6 +124,10 @@ def gunzip_json(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(decoded, columns=["text", "error"])
 
 
+# Keeps the optimizer from running the UDF once more for every filter on its result.
+gunzip_json = gunzip_json.asNondeterministic()
+
+
 def decode_exports(files: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT) and ``error`` ('gzip', 'utf8' or 'json') per file.
 
