@@ -28,7 +28,7 @@ def _angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(vectors @ pivots.T, -1.0, 1.0))
 
 
-def _forest(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+def forest(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
     """Edges that connect what the links of one block connect: every linked vector to its smallest reachable key."""
     rows, columns = links.any(axis=1), links.any(axis=0)
     links, left, right = links[rows][:, columns], left[rows], right[columns]
@@ -65,7 +65,7 @@ def _join_block(min_cosine: float):
         links = np.stack(home.unit.to_list()) @ np.stack(near.unit.to_list()).T >= min_cosine
         links &= left[:, None] != right[None, :]
         counts = pd.DataFrame({"src": left, "dst": left, "links": links @ near.copies.to_numpy()})
-        return pd.concat([counts[counts.links > 0], _forest(links, left, right).assign(links=0)]).astype("int64")
+        return pd.concat([counts[counts.links > 0], forest(links, left, right).assign(links=0)]).astype("int64")
 
     return join
 

@@ -3,7 +3,9 @@
 import random
 
 import pyarrow as pa
+import pytest
 
+from daybook.llm import line_dedup
 from daybook.llm.line_dedup import BANDS, SHINGLE, drop_repeated_lines, jaccard, line_bands
 from tests.llm.test_components import union_find
 
@@ -59,6 +61,25 @@ def test_matches_comparison_of_all_lines(spark):
     assert found == expected(rows)
 
 
+@pytest.mark.parametrize("side_bytes", [1 << 18, 10_000])
+def test_near_copies_among_many_lines_of_one_template(spark, monkeypatch, side_bytes):
+    monkeypatch.setattr(line_dedup, "SIDE_BYTES", side_bytes)
+    rng = random.Random(8)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnop", k=6))
+
+    template = [word() for _ in range(60)]
+    # Any two lines have a similarity of about 0.76, just too little to be linked.
+    lines = [" ".join([*template[:30], *(word() for _ in range(8)), *template[30:]]) for _ in range(200)]
+    copies = [f"{line}{rng.choice('xyz')}" for line in lines]
+    rows = list(enumerate(lines + copies))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {row.doc_id: (row.text, row.n_lines, row.n_removed) for row in drop_repeated_lines(table).collect()}
+    assert found == expected(rows)
+    assert sum(removed for _, _, removed in found.values()) == len(copies)
+
+
 def test_repeated_rows_come_out_alike_and_empty_table(spark):
     table = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, " a b c\nd")], "id long, body string")
     found = sorted(tuple(row) for row in drop_repeated_lines(table, "id", "body").collect())
