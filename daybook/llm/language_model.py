@@ -103,7 +103,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     _, place = np.unique(high.astype(np.uint64) << np.uint64(32) | low, return_inverse=True)
     sizes = rows.counts.map(len).to_numpy() // 4
     use = np.repeat(rows.chunk.to_numpy() & 3, sizes)
-    total, tuning = (np.bincount(place, counts * wanted).astype(np.uint32) for wanted in (use != SCORED, use == TUNING))
+    total, tuning = (np.bincount(place, counts * wanted).astype(np.int64) for wanted in (use != SCORED, use == TUNING))
     ends = np.cumsum(sizes)
     own = [place[end - size : end] for end, size in zip(ends, sizes, strict=True)]
     found = rows[["chunk", "kind", "bucket"]].assign(
@@ -119,7 +119,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
 def _read(replies: pd.DataFrame, column: str, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Totals of a chunk's words and pairs."""
     replies = replies.sort_values(["kind", "bucket"])
-    words, pairs = (np.frombuffer(b"".join(replies[column][replies.kind == kind]), np.uint32).astype(float) for kind in (0, 1))
+    words, pairs = (np.frombuffer(b"".join(replies[column][replies.kind == kind]), np.int64).astype(float) for kind in (0, 1))
     if (len(words), len(pairs)) != (len(chunk.words), len(chunk.pairs)):
         raise ValueError("the documents were not read in the same order twice; store them before they are scored")
     return words, pairs

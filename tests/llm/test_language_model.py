@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,9 +65,19 @@ def test_packed_counts_hold_every_word_and_pair():
     assert sum(int.from_bytes(row[4][i : i + 4], "little") for row in rows for i in range(0, len(row[4]), 4)) == 2 * 8
 
 
-def test_weights_recover_a_known_mixture():
-    import pandas as pd
+def test_totals_beyond_32_bits():
+    chunk = Chunk([b"a b a"])
+    rows = pd.DataFrame(
+        [(number << 2 | COUNTED, *row) for number in (0, 1) for row in chunk.packed(16)], columns=["chunk", "kind", "bucket", "low", "high", "counts"]
+    )
+    rows["counts"] = [np.full(len(counts) // 4, 3_000_000_000, np.uint32).tobytes() for counts in rows.counts]
+    replies = pd.concat([language_model._add_up(own) for _, own in rows.groupby(["kind", "bucket"])])
+    words, pairs = language_model._read(replies[replies.chunk == COUNTED], "total", chunk)
+    assert set(words) == set(pairs) == {6_000_000_000}
+    assert replies.tokens.sum() == 6_000_000_000 * len(chunk.words)
 
+
+def test_weights_recover_a_known_mixture():
     cells = pd.DataFrame({"level": [5, 5], "pair": [40, -400], "word": [0, 0], "n": [7000, 3000]})
     weights = mixture_weights(cells)
     assert weights.shape == (LEVELS, 3)
