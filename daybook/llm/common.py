@@ -39,6 +39,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WrittenTable:
+    """A table written to the shared folder that can be deleted once a later step has replaced it."""
+
+    def __init__(self, df: DataFrame) -> None:
+        self._spark, self._schema = df.sparkSession, df.schema
+        self._path = new_run_dir(self._spark, "llm")
+        df.write.parquet(self._path)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def delete(self) -> None:
+        """Delete the folder that this object wrote. Nothing may read the table afterwards."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 # Largest table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 
