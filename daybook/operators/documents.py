@@ -162,20 +162,18 @@ def element_faults(item: Column) -> Column:
     return F.filter(faults, lambda f: f["error"].isNotNull())
 
 
-def validate_documents(docs: DataFrame) -> DataFrame:
-    """Rule violations of decoded documents: ``path, pos, field, account, date, error``.
+def document_faults(doc: Column | str) -> Column:
+    """Array of ``struct(pos, field, error)`` for the rule violations of one decoded document.
 
-    ``docs`` has ``path, account, date, doc``. The 'items' rule (no top-level
-    object with a timelineItems array) has a NULL ``pos``; element rules carry
-    the element's 0-based position. A repeated key counts by its last value.
-    Every document is read once: its faults are built as one array and exploded.
+    The 'items' rule (no top-level object with a timelineItems array) has a NULL ``pos``; element
+    rules carry the element's 0-based position. A repeated key counts by its last value.
     """
-    items = timeline_items("doc")
+    items = timeline_items(doc)
     no_array = F.array(
         F.struct(
             F.lit(None).cast("int").alias("pos"),
             F.lit("items").alias("field"),
-            F.coalesce(F.to_json("doc"), F.lit("missing")).alias("error"),
+            F.coalesce(F.to_json(doc), F.lit("missing")).alias("error"),
         )
     )
     per_element = F.flatten(
@@ -187,8 +185,16 @@ def validate_documents(docs: DataFrame) -> DataFrame:
             ),
         )
     )
-    faults = F.when(items.isNull(), no_array).otherwise(per_element)
-    return docs.select("path", "account", "date", F.explode(faults).alias("fault")).select(
+    return F.when(items.isNull(), no_array).otherwise(per_element)
+
+
+def validate_documents(docs: DataFrame) -> DataFrame:
+    """Rule violations of decoded documents (``document_faults``): ``path, pos, field, account, date, error``.
+
+    ``docs`` has ``path, account, date, doc``. Every document is read once: its faults are built as one
+    array and exploded.
+    """
+    return docs.select("path", "account", "date", F.explode(document_faults("doc")).alias("fault")).select(
         "path", "fault.pos", "fault.field", "account", "date", "fault.error"
     )
 

@@ -199,12 +199,15 @@ def accepted_runs(runs: DataFrame, timeline_item: DataFrame) -> DataFrame:
     return guarded.filter(F.col("action") != "reject")
 
 
+def item_writes(accepted: DataFrame) -> DataFrame:
+    """The last accepted run per item id, by (account, date, pos)."""
+    return newest_per_key(accepted, "item_key", ORDER, [c for c in accepted.columns if c != "item_key"])
+
+
 def overwrite_items(timeline_item: DataFrame, accepted: DataFrame, now) -> DataFrame:
     """Write every accepted run in order; per id the last accepted run wins."""
-    last = newest_per_key(accepted, "item_key", ORDER, [c for c in accepted.columns if c != "item_key"])
-    written = item_rows(last, now)
     current = current_stored(timeline_item, "item_id", ITEM_COLUMNS)
-    return replace_rows(current, written, ITEM_COLUMNS)
+    return replace_rows(current, item_rows(item_writes(accepted), now), ITEM_COLUMNS)
 
 
 def place_writes(accepted: DataFrame) -> DataFrame:

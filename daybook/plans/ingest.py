@@ -1,29 +1,35 @@
 """Incremental ingest runs.
 
-A run hashes every daily file, decodes only the changed ones, validates and
+A run hashes the daily files, decodes only the changed ones, validates and
 normalises them, and merges their items and places into the stored tables.
-All tables of a run are written into one snapshot and committed together.
+Only the parts of the tables that hold changed keys are written, and all of
+them are committed together.
 
-Decoding happens exactly once per changed file: the decoded documents are
-staged inside the run's snapshot folder and every later step reads them from
-there, so neither gunzip nor parsing is repeated and lineage stays short.
+Decoding happens exactly once per changed file: the normalised documents are
+staged and every later step reads them from there, so neither gunzip nor
+parsing is repeated and lineage stays short.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import merge
 from daybook.operators.dedup import item_candidates, latest_per_run, place_candidates
+from daybook.operators.documents import document_faults as document_rule_faults
 from daybook.operators.documents import normalized_document, occurrences, validate_documents, with_item_fields
-from daybook.plans.store import Snapshot, SnapshotStore
+from daybook.plans.store import Attempt, SnapshotStore, State
 from daybook.session import prepare
 from daybook.sources.exports import date_collisions, decode_exports, fingerprint, scan_exports
-from daybook.sources.tables import StoredTables, empty_tables, read_manifest
+from daybook.sources.tables import KEYS, StoredTables, read_manifest
 
 FILE_RULES = ("gzip", "utf8", "json")
 
@@ -142,86 +148,199 @@ def plan_incoming(listing: DataFrame, state: StoredTables, exports_root: str = "
 
 
 @dataclass
-class RawRun:
-    """What the raw step of a run found and produced."""
+class FoundChanges:
+    """What the export folders hold that the stored documents don't.
 
+    ``files`` has every daily file without its content, with ``opened``, ``changed`` and ``is_new``.
+    ``documents`` has each changed file decoded, with its faults and, if it has none, its stored form.
+    """
+
+    files: DataFrame
+    documents: DataFrame | None
     faults: DataFrame
-    incoming: DataFrame
-    raw_files: DataFrame
     n_changed: int
-    n_incoming: int
 
+    def incoming(self, stored: DataFrame | None = None) -> DataFrame:
+        """Documents of accounts that did not fail, without those that ``stored`` (a manifest) already has."""
+        ok = self.documents.filter(F.col("doc").isNotNull()).join(failed_accounts(self.faults), "account", "left_anti")
+        if stored is not None:
+            ok = ok.join(stored, ["account", "date", "sha256"], "left_anti")
+        return ok.select("account", "date", "sha256", "doc")
+
+
+def untouched_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """Paths of files that the last run saw with the same time and length and did not leave pending."""
+    same = ["path", "modification_time", "length"]
+    return files.join(seen.filter(~F.col("pending")).select(*same), same, "left_semi").select("path")
 
-def refresh_raw(
-    spark: SparkSession,
-    listing: DataFrame,
-    state: StoredTables,
-    snapshot: Snapshot,
-    exports_root: str = "/exports",
-) -> RawRun:
-    """Stage, validate and normalise the changed files and write the new raw_files.
 
-    Changed files are decompressed once into a staged table, and their
-    normalised documents are staged once more; faults, raw_files and the
-    merges read those stages, so neither decoding nor normalisation is
-    repeated. raw_files is written only when some non-failed account changed.
+def checked_documents(files: DataFrame) -> DataFrame:
+    """Decoded daily files: ``account, date, path, sha256, faults`` and ``doc``, the stored form of those without faults.
+
+    ``faults`` is an array of ``pos`` and ``rule``; a file that cannot be decoded has one, without ``pos``.
     """
-    files = daily_files(listing, exports_root)
-    changed = changed_files(files, read_manifest(state.raw_files))
-    seen = Observation("decoded")
-    decoded = snapshot.write("_staging/decoded", decode_exports(changed).observe(seen, F.count(F.lit(1)).alias("n")))
-    n_changed = seen.get["n"]
+    kind = "array<struct<pos: int, rule: string>>"
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.col("error").alias("rule"))).cast(kind)
+    inside = F.transform(document_rule_faults("doc"), lambda f: F.struct(f["pos"].alias("pos"), f["field"].alias("rule")))
+    checked = decode_exports(files).withColumn("faults", F.when(F.col("error").isNotNull(), whole).otherwise(inside.cast(kind)))
+    return checked.select(
+        *("account", "date", "path", "sha256", "faults"),
+        F.when(F.size("faults") == 0, normalized_document("doc")).alias("doc"),
+    )
+
+
+def find_changes(
+    listing: DataFrame, state: State, scratch: Callable[[str, DataFrame], DataFrame], exports_root: str, touched_only: bool
+) -> FoundChanges:
+    """Compare the listing with the stored hashes, then decode, check and normalise the changed files.
+
+    Nothing is written when no file changed. Otherwise each changed file is decompressed once, and what
+    later steps need is staged with ``scratch``. With ``touched_only``, files that the last run has seen
+    as they are now count as unchanged, and their content is not read.
+    """
+    manifest = read_manifest(state.raw_files)
+    if not state.current:
+        manifest = manifest.distinct()
+    if touched_only:
+        every = scan_exports(listing.drop("content"), exports_root)
+        listing = listing.join(untouched_files(every, state.read("seen_files")), "path", "left_anti")
+    hashed = daily_files(listing, exports_root)
+    files = file_changes(hashed, manifest).withColumn("opened", F.lit(True))
+    if touched_only:
+        others = every.join(files.select("path"), "path", "left_anti")
+        files = files.unionByName(others.withColumns({"opened": F.lit(False), "changed": F.lit(False), "is_new": F.lit(False)}), True)
+    files = files.persist()
+    n_changed = files.filter("changed").count()
+    clashes = collision_faults(files)
     if not n_changed:
-        empty = decoded.limit(0)
-        return RawRun(all_faults(files, empty), normalized_incoming(empty, empty.select("account")), state.raw_files, 0, 0)
-    faults = snapshot.write("quarantine", all_faults(files, decoded))
-    arrived = Observation("incoming")
-    incoming = normalized_incoming(decoded, failed_accounts(faults)).observe(arrived, F.count(F.lit(1)).alias("n"))
-    incoming = snapshot.write("_staging/incoming", incoming)
-    n_incoming = arrived.get["n"]
-    raw_files = snapshot.write("raw_files", upsert_raw_files(state.raw_files, incoming)) if n_incoming else state.raw_files
-    return RawRun(faults, incoming, raw_files, n_changed, n_incoming)
+        return FoundChanges(files, None, clashes, 0)
+    content = hashed
+    if not state.raw_files.isEmpty():  # otherwise every file is new
+        content = hashed.join(files.filter("changed").select("path", "sha256"), ["path", "sha256"], "left_semi")
+    documents = scratch("documents", checked_documents(content))
+    faults = documents.select("account", "path", "date", F.explode("faults").alias("_f")).select(
+        "account", "path", "date", "_f.pos", "_f.rule"
+    )
+    return FoundChanges(files, documents, faults.unionByName(clashes), n_changed)
 
 
 def run_time(now: datetime | None) -> datetime:
     return now or datetime.now(timezone.utc)
 
 
-def current_state(store: SnapshotStore, base: StoredTables | None) -> StoredTables:
-    """The state a run starts from: the newest committed snapshot, else ``base``, else empty."""
-    latest = store.latest()
-    if latest is not None:
-        return latest
-    return base if base is not None else empty_tables(store.spark)
-
-
 @dataclass
 class IngestResult:
-    tables: StoredTables
+    """The tables after a run, its faults and counts, and the number of its commit if it wrote anything."""
+
+    tables: State
     faults: DataFrame
     counts: dict
-    snapshot: str | None
+    snapshot: int | None
+    files: DataFrame
 
 
-def ingest_raw(
+# Applies a merge to an attempt: (attempt, normalised documents, run time) -> rows written per account, counts.
+Merge = Callable[[Attempt, DataFrame, datetime], tuple[list[DataFrame], dict]]
+
+
+def account_figures(run: int, found: FoundChanges, written: list[DataFrame]) -> DataFrame:
+    """One row per account with a changed file or a fault: what the run found and wrote.
+
+    ``written`` holds rows ``account, files_written, items_written, places_written`` to be added up.
+    """
+    columns = ["files_changed", "faults", "files_written", "items_written", "places_written"]
+
+    def only(df: DataFrame, column: str) -> DataFrame:
+        return df.groupBy("account").agg(F.count(F.lit(1)).alias(column))
+
+    parts = [only(found.files.filter("changed"), "files_changed"), only(found.faults.distinct(), "faults"), *written]
+    padded = [
+        df.select("account", *(F.col(c) if c in df.columns else F.lit(0).cast("long").alias(c) for c in columns)) for df in parts
+    ]
+    total = reduce(DataFrame.unionByName, padded).groupBy("account").agg(*(F.sum(c).alias(c) for c in columns))
+    return total.filter("files_changed > 0 or faults > 0").select(F.lit(run).alias("run"), "account", *columns)
+
+
+def remembered_files(found: FoundChanges, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``seen_files`` to write for this listing, and those of files that have vanished."""
+    columns = ["account", "date", "path", "modification_time", "length", "sha256", "pending"]
+    failed = failed_accounts(found.faults).withColumn("_failed", F.lit(True))
+    now = found.files.join(failed, "account", "left").withColumn("pending", F.col("changed") & F.col("_failed").isNotNull())
+    old = seen.select("path", *(F.col(c).alias(f"_{c}") for c in ("modification_time", "length", "sha256", "pending")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("modification_time", "length", "sha256", "pending")]
+    written = now.filter("opened").join(old, "path", "left").filter(~reduce(Column.__and__, same))
+    return written.select(*columns), seen.join(found.files, "path", "left_anti")
+
+
+def run_ingest(
     spark: SparkSession,
     listing: DataFrame,
     store: SnapshotStore,
+    merge_documents: Merge,
     base: StoredTables | None = None,
+    now: datetime | None = None,
     exports_root: str = "/exports",
+    touched_only: bool = False,
+    state: State | None = None,
 ) -> IngestResult:
-    """Bring raw_files up to date; items and places are carried over unchanged."""
+    """Find the changed files, merge them into the newest state, and commit all tables together.
+
+    A run that changes nothing writes nothing. Each commit keeps the run's faults and its figures per
+    account. If another run has committed since ``state`` (by default the newest one), the documents are merged
+    again into what it left.
+    """
     prepare(spark)
-    state = current_state(store, base)
-    snapshot = store.begin()
-    raw = refresh_raw(spark, listing, state, snapshot, exports_root)
-    if not raw.n_incoming:
-        return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
-    place = snapshot.write("place", state.place)
-    items = snapshot.write("timeline_item", state.timeline_item)
-    counts = {"changed_files": raw.n_changed, "written_files": raw.n_incoming}
-    snapshot.commit(counts)
-    return IngestResult(StoredTables(raw.raw_files, items, place), raw.faults, counts, snapshot.path)
+    now = run_time(now)
+    state = state or store.state(base)
+    scratch = store.new_folder()
+    found = find_changes(listing, state, lambda name, df: store.write(f"{scratch}/{name}", df), exports_root, touched_only)
+    counts: dict = {"changed_files": found.n_changed, "run_time": now.isoformat()}
+    kept: dict[str, DataFrame] = {}
+
+    def apply(attempt: Attempt) -> dict | None:
+        written: list[DataFrame] = []
+        merged = False
+        if found.n_changed:
+            moved_on = attempt.state.number != state.number
+            incoming = found.incoming(read_manifest(attempt.state.raw_files) if moved_on else None)
+            counts["written_files"] = incoming.count()
+            merged = counts["written_files"] > 0
+            if merged:
+                attempt.replace("raw_files", incoming.withColumn("json", F.to_json("doc")))
+                written, more = merge_documents(attempt, incoming, now)
+                counts.update(more)
+                written.append(incoming.groupBy("account").agg(F.count(F.lit(1)).alias("files_written")))
+        if touched_only:
+            new, gone = remembered_files(found, attempt.state.read("seen_files"))
+            new = attempt.stage("seen_files", new)
+            if not (new.isEmpty() and gone.isEmpty()):
+                attempt.replace("seen_files", new, gone)
+                merged = True
+        if not merged:
+            return None
+        attempt.runs += 1
+        kept["faults"] = attempt.report("faults", found.faults)
+        attempt.report("accounts", account_figures(attempt.runs, found, written))
+        return counts
+
+    committed = store.change(apply, state)
+    if found.n_changed:
+        faults = kept["faults"] if committed else store.write(f"{store.new_folder()}/faults", found.faults)
+        store.delete([scratch])
+    else:
+        faults = found.faults
+    return IngestResult(committed or state, faults, counts, committed and committed.number, found.files)
+
+
+def ingest_raw(
+    spark: SparkSession,
+    listing: DataFrame,
+    store: SnapshotStore,
+    base: StoredTables | None = None,
+    exports_root: str = "/exports",
+) -> IngestResult:
+    """Bring raw_files up to date; items and places stay as they are."""
+    return run_ingest(spark, listing, store, lambda *_: ([], {}), base, exports_root=exports_root)
 
 
 def incoming_occurrences(incoming: DataFrame) -> DataFrame:
@@ -247,6 +366,33 @@ def latest_tables(state: StoredTables, incoming: DataFrame, now: datetime) -> tu
     return place, items
 
 
+def _guarded(attempt: Attempt, name: str, rows: DataFrame) -> DataFrame:
+    """Candidate rows of a table with the action that the strictly-newer guard takes for each.
+
+    Only the parts that can hold their keys are read, and of those only keys and versions.
+    """
+    rows = attempt.stage(name, rows)
+    stored = attempt.state.versions(name, attempt.touched(name, rows))
+    return merge.guard(rows, merge.stored_versions(stored, KEYS[name][0], rows))
+
+
+def merge_latest(attempt: Attempt, incoming: DataFrame, now: datetime) -> tuple[list[DataFrame], dict]:
+    """Write the newest version of every place and item of the documents, if it is newer than the stored one."""
+    occ = incoming_occurrences(incoming)
+    written, counts = [], {}
+    for name, rows, column in (
+        ("place", merge.place_rows(place_candidates(occ), now), "places_written"),
+        ("timeline_item", merge.item_rows(item_candidates(occ), now), "items_written"),
+    ):
+        guarded = _guarded(attempt, name, rows)
+        counts[name] = guarded.agg(*merge.action_counts(guarded)).first().asDict()
+        accepted = guarded.filter(F.col("action") != "reject")
+        if counts[name]["inserted"] + counts[name]["updated"]:
+            attempt.replace(name, accepted)
+        written.append(accepted.groupBy("account").agg(F.count(F.lit(1)).alias(column)))
+    return written, counts
+
+
 def ingest_latest(
     spark: SparkSession,
     listing: DataFrame,
@@ -254,36 +400,16 @@ def ingest_latest(
     base: StoredTables | None = None,
     now: datetime | None = None,
     exports_root: str = "/exports",
+    touched_only: bool = False,
 ) -> IngestResult:
     """Full incremental run in which the newest version wins.
 
-    raw_files is refreshed first; then every place and item candidate of the
-    changed documents is inserted when new and replaces the stored row only
-    when strictly newer. Place is written before timeline_item, all written
-    rows carry one run time, and the snapshot is committed last.
+    raw_files is refreshed first; then every place and item candidate of the changed documents is
+    inserted when new and replaces the stored row only when strictly newer. Place is written before
+    timeline_item, all written rows carry one run time, and all tables are committed together.
+    ``touched_only`` reads only files whose time or length changed since the last such run.
     """
-    prepare(spark)
-    now = run_time(now)
-    state = current_state(store, base)
-    snapshot = store.begin()
-    raw = refresh_raw(spark, listing, state, snapshot, exports_root)
-    if not raw.n_incoming:
-        return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
-    new_places, new_items = latest_tables(state, raw.incoming, now)
-    place_counts, item_counts = Observation("place"), Observation("timeline_item")
-    new_places = new_places.observe(place_counts, *merge.action_counts(new_places, "_action"))
-    new_items = new_items.observe(item_counts, *merge.action_counts(new_items, "_action"))
-    place = snapshot.write("place", new_places.select(*merge.PLACE_COLUMNS))
-    items = snapshot.write("timeline_item", new_items.select(*merge.ITEM_COLUMNS))
-    counts = {
-        "changed_files": raw.n_changed,
-        "written_files": raw.n_incoming,
-        "place": place_counts.get,
-        "timeline_item": item_counts.get,
-        "run_time": now.isoformat(),
-    }
-    snapshot.commit(counts)
-    return IngestResult(StoredTables(raw.raw_files, items, place), raw.faults, counts, snapshot.path)
+    return run_ingest(spark, listing, store, merge_latest, base, now, exports_root, touched_only)
 
 
 def arrival_merge(state: StoredTables, incoming: DataFrame) -> DataFrame:
@@ -292,6 +418,43 @@ def arrival_merge(state: StoredTables, incoming: DataFrame) -> DataFrame:
     return merge.accepted_runs(runs, state.timeline_item)
 
 
+def ingest_side_by_side(
+    spark: SparkSession,
+    listings: list[DataFrame],
+    store: SnapshotStore,
+    base: StoredTables | None = None,
+    now: datetime | None = None,
+    exports_root: str = "/exports",
+) -> list[IngestResult]:
+    """Several latest-mode runs at the same time, one per listing, all from the state that the store has now.
+
+    Accounts must not be split over listings.
+    """
+    state = store.state(base)
+    with ThreadPoolExecutor(len(listings)) as pool:
+        started = [
+            pool.submit(inheritable_thread_target(spark)(run_ingest), spark, listing, store, merge_latest, None, now, exports_root, state=state)
+            for listing in listings
+        ]
+        return [run.result() for run in started]
+
+
+def merge_arrival(attempt: Attempt, incoming: DataFrame, now: datetime) -> tuple[list[DataFrame], dict]:
+    """Write the accepted runs of the documents in order, each with its place and without a version guard."""
+    runs = latest_per_run(incoming_occurrences(incoming))
+    touched = attempt.touched("timeline_item", occurrences(incoming).select(F.variant_get("item", "$.itemId", "string").alias("item_id")))
+    accepted = attempt.stage("accepted", merge.accepted_runs(runs, attempt.state.versions("timeline_item", touched)))
+    written, counts = [], {"accepted_runs": accepted.count()}
+    for name, rows, column in (
+        ("place", merge.place_rows(merge.place_writes(accepted), now), "places_written"),
+        ("timeline_item", merge.item_rows(merge.item_writes(accepted), now), "items_written"),
+    ):
+        if counts["accepted_runs"]:
+            attempt.replace(name, rows)
+        written.append(rows.groupBy("account").agg(F.count(F.lit(1)).alias(column)))
+    return written, counts
+
+
 def ingest_arrival(
     spark: SparkSession,
     listing: DataFrame,
@@ -302,30 +465,8 @@ def ingest_arrival(
 ) -> IngestResult:
     """Incremental run in which the last accepted occurrence wins.
 
-    Adjacent repeats of an item collapse into their newest member; a run is
-    accepted when new or strictly newer than the version stored before the
-    run; accepted runs are written in order and each writes its place with no
-    version guard.
+    Adjacent repeats of an item collapse into their newest member; a run is accepted when new or
+    strictly newer than the version stored before the run; accepted runs are written in order and
+    each writes its place with no version guard.
     """
-    prepare(spark)
-    now = run_time(now)
-    state = current_state(store, base)
-    snapshot = store.begin()
-    raw = refresh_raw(spark, listing, state, snapshot, exports_root)
-    if not raw.n_incoming:
-        return IngestResult(state, raw.faults, {"changed_files": raw.n_changed}, None)
-    # Accepted runs feed both table rewrites; staging them once keeps the run
-    # detection and the version lookup from being computed twice.
-    runs_seen = Observation("accepted_runs")
-    accepted = arrival_merge(state, raw.incoming).observe(runs_seen, F.count(F.lit(1)).alias("n"))
-    accepted = snapshot.write("_staging/accepted", accepted)
-    place = snapshot.write("place", merge.overwrite_places(state.place, accepted, now))
-    items = snapshot.write("timeline_item", merge.overwrite_items(state.timeline_item, accepted, now))
-    counts = {
-        "changed_files": raw.n_changed,
-        "written_files": raw.n_incoming,
-        "accepted_runs": runs_seen.get["n"],
-        "run_time": now.isoformat(),
-    }
-    snapshot.commit(counts)
-    return IngestResult(StoredTables(raw.raw_files, items, place), raw.faults, counts, snapshot.path)
+    return run_ingest(spark, listing, store, merge_arrival, base, now, exports_root)

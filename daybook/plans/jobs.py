@@ -11,18 +11,24 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators import activity, audit, dedup, documents, merge, mobility, profile
 from daybook.plans import ingest as runs
-from daybook.plans.store import SnapshotStore
+from daybook.plans import maintenance
+from daybook.plans.ingest import IngestResult
+from daybook.plans.store import Attempt, SnapshotStore, State
 from daybook.session import new_run_dir, prepare, spread
 from daybook.sources import exports
 from daybook.sources.tables import StoredTables, empty_tables, read_manifest as manifest_of, read_table, read_tables
 
 # The moment the export folders are observed; the default run and migration time.
 DEFAULT_RUN_TIME = datetime(2024, 5, 1, tzinfo=timezone.utc)
+# Times of a store's upgrade and of two runs, one per listing, that follow each other.
+UPGRADE_TIME = datetime(2024, 5, 1, 3, 0, tzinfo=timezone.utc)
+FIRST_RUN_TIME = datetime(2024, 5, 1, 3, 4, tzinfo=timezone.utc)
+SECOND_RUN_TIME = datetime(2024, 5, 8, 3, 4, tzinfo=timezone.utc)
 # Root of the account folders in the listed paths.
 EXPORTS_ROOT = "/exports"
 
@@ -34,9 +40,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "raw_files"))
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
+def _listing(spark: SparkSession, folder: str, name: str = "export_files") -> DataFrame:
     prepare(spark)
-    return spread(read_table(spark, folder, "export_files"))
+    return spread(read_table(spark, folder, name))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,14 +213,14 @@ def rebuild_tables(raw_files: DataFrame, now: datetime) -> tuple[DataFrame, Data
 def rebuild_from_raw(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Rebuild timeline_item and place from raw_files as a first load, in one snapshot."""
     raw = _raw(spark, folder)
-    store = _store(spark)
-    snapshot = store.begin()
-    place, items = rebuild_tables(raw, now)
-    snapshot.write("raw_files", raw)
-    snapshot.write("place", place)
-    items = snapshot.write("timeline_item", items)
-    snapshot.commit({"run_time": now.isoformat()})
-    return items.select(*ITEM_RESULT)
+
+    def rebuild(attempt: Attempt) -> dict:
+        place, items = rebuild_tables(raw, now)
+        for name, table in (("raw_files", raw), ("place", place), ("timeline_item", items)):
+            attempt.write_table(name, table)
+        return {"run_time": now.isoformat()}
+
+    return _store(spark).change(rebuild).timeline_item.select(*ITEM_RESULT)
 
 
 # -- stored tables ---------------------------------------------------------------
@@ -260,26 +266,120 @@ def stamp_server_updated(spark: SparkSession, folder: str, migration_time: datet
     return audit.stamp_server_updated(t.place, migration_time).select("place_id", "server_last_updated")
 
 
+def _versions(state: State) -> DataFrame:
+    """``tbl, id, last_saved, server_last_updated`` of all items and places of a state."""
+    columns = ["last_saved", "server_last_updated"]
+    return state.timeline_item.select(F.lit("timeline_item").alias("tbl"), F.col("item_id").alias("id"), *columns).unionByName(
+        state.place.select(F.lit("place").alias("tbl"), F.col("place_id").alias("id"), *columns)
+    )
+
+
 def upgrade_stored_tables(spark: SparkSession, folder: str, migration_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Upgrade old-format item and place rows and write both tables as a new snapshot.
+    """Bring old-format item and place rows up to date, row by row.
 
-    Both tables are computed before anything is committed; a version that
-    cannot be filled fails the job and leaves no readable snapshot.
+    Both tables are computed before anything is committed; a version that cannot be filled fails the job
+    and leaves no readable state.
     """
     t = _state(spark, folder)
-    upgraded = [audit.upgrade_table(table, migration_time) for table in (t.timeline_item, t.place)]
-    for table in upgraded:  # a row that cannot be filled stops the job here, before anything is written
-        table.write.format("noop").mode("overwrite").save()
-    snapshot = _store(spark).begin()
-    snapshot.write("raw_files", t.raw_files)
-    items, place = snapshot.write("timeline_item", upgraded[0]), snapshot.write("place", upgraded[1])
-    snapshot.commit({"migration_time": migration_time.isoformat()})
-    cols = ["last_saved", "server_last_updated"]
-    return items.select(F.lit("timeline_item").alias("kind"), F.col("item_id").alias("id"), *cols).unionByName(
-        place.select(F.lit("place").alias("kind"), F.col("place_id").alias("id"), *cols)
+
+    def upgrade(attempt: Attempt) -> dict:
+        attempt.write_table("raw_files", t.raw_files)
+        attempt.write_table("timeline_item", audit.upgrade_table(t.timeline_item, migration_time))
+        attempt.write_table("place", audit.upgrade_table(t.place, migration_time))
+        return {"migration_time": migration_time.isoformat()}
+
+    return _versions(_store(spark).change(upgrade)).withColumnRenamed("tbl", "kind")
+
+
+# -- upkeep of a store -------------------------------------------------------------
+
+
+def _upgraded_and_ingested(spark: SparkSession, folder: str, upgrade_time: datetime, now: datetime) -> State:
+    """A store filled with the folder's tables as they are, upgraded in place, then brought up to date."""
+    store = _store(spark)
+    store.adopt(_state(spark, folder))
+    maintenance.upgrade_store(store, upgrade_time)
+    return runs.ingest_latest(spark, _listing(spark, folder), store, now=now, exports_root=EXPORTS_ROOT).tables
+
+
+def upgrade_and_ingest(
+    spark: SparkSession, folder: str, upgrade_time: datetime = UPGRADE_TIME, now: datetime = FIRST_RUN_TIME
+) -> DataFrame:
+    """Start a run on an old-format store: upgrade its tables in place, then ingest the changed files."""
+    return _versions(_upgraded_and_ingested(spark, folder, upgrade_time, now))
+
+
+def prune_deleted_items(spark: SparkSession, folder: str, now: datetime = SECOND_RUN_TIME) -> DataFrame:
+    """Ingest the newer listing, then remove the items and places that were deleted in the app.
+
+    Returns every row as the ingest left it, and whether it was removed.
+    """
+    store = _store(spark)
+    before = runs.ingest_latest(spark, _listing(spark, folder, "export_files_next"), store, _state(spark, folder), now, EXPORTS_ROOT).tables
+    after = maintenance.prune_deleted(store) or before
+    left = _versions(after).select("tbl", "id", F.lit(False).alias("_removed"))
+    return _versions(before).join(left, ["tbl", "id"], "left").select(
+        "tbl", "id", "last_saved", F.coalesce("_removed", F.lit(True)).alias("removed")
     )
 
 
+def erase_account(spark: SparkSession, folder: str, account: str | None = None) -> DataFrame:
+    """Erase one account (by default the first one by name) from a store of the folder's tables; lists what was removed."""
+    tables = _state(spark, folder)
+    account = account or tables.raw_files.agg(F.min("account")).first()[0]
+    store = _store(spark)
+    store.adopt(tables)
+    return maintenance.erase_account(store, account, new_run_dir(spark, "erased")).removed
+
+
+def _two_runs(spark: SparkSession, folder: str, base: StoredTables | None, touched_only: bool = False) -> tuple[SnapshotStore, IngestResult]:
+    """Ingest both listings, one after the other, into one store."""
+    store = _store(spark)
+    for listing, now in (("export_files", FIRST_RUN_TIME), ("export_files_next", SECOND_RUN_TIME)):
+        result = runs.ingest_latest(spark, _listing(spark, folder, listing), store, base, now, EXPORTS_ROOT, touched_only)
+    return store, result
+
+
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the store that two ingest runs have filled; returns the items with the run that last wrote each."""
+    store, _ = _two_runs(spark, folder, None)
+    state, _ = maintenance.compact_store(store)
+    run = F.when(F.col("server_last_updated") == F.lit(FIRST_RUN_TIME), 1).otherwise(2)
+    return state.timeline_item.select(*ITEM_RESULT, run.alias("run"))
+
+
+def account_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of two runs found and wrote per account, from the reports kept with their commits."""
+    store, result = _two_runs(spark, folder, _state(spark, folder))
+    return store.read_reports(result.tables.reports("accounts"))
+
+
+def ingest_touched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A second run that opens only the files touched since the first; returns what it did with each daily file."""
+    _, result = _two_runs(spark, folder, _state(spark, folder), touched_only=True)
+    failed = runs.failed_accounts(result.faults).withColumn("_failed", F.lit(True))
+    merged = F.col("changed") & F.col("_failed").isNull()
+    return result.files.join(failed, "account", "left").select("path", "account", "date", "opened", "changed", merged.alias("merged"))
+
+
+def concurrent_ingests(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Ingest two halves of the accounts at the same time into one store; returns every key of the final store."""
+    listing, account = _listing(spark, folder), exports.account_of("path", EXPORTS_ROOT)
+    accounts = exports.scan_exports(listing.drop("content"), EXPORTS_ROOT).select("account").distinct()
+    # Only account names are ranked in one task.
+    ranked = accounts.withColumn("rank", F.row_number().over(Window.orderBy("account")))
+    last = ranked.filter(F.col("rank") <= accounts.count() // 2).agg(F.max("account")).first()[0] or ""
+    store = _store(spark)
+    runs.ingest_side_by_side(
+        spark, [listing.filter(account <= last), listing.filter(account > last)], store, _state(spark, folder), now, EXPORTS_ROOT
+    )
+    state = store.latest()
+    files = state.raw_files.select(
+        F.lit("raw_files").alias("tbl"), F.concat_ws("/", "account", "date").alias("id"), F.lit(None).cast("timestamp").alias("last_saved"), "sha256"
+    )
+    return _versions(state).select("tbl", "id", "last_saved", F.lit(None).cast("string").alias("sha256")).unionByName(files)
+
+
 # -- export folders --------------------------------------------------------------
 
 
@@ -301,17 +401,14 @@ def validate_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _valid_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded documents of daily files with no fault and a date no other file shares."""
-    files = _files(spark, folder)
-    decoded = exports.decode_exports(exports.fingerprint_exports(files)).filter(F.col("error").isNull())
-    faulty = documents.validate_documents(decoded).select("path")
-    clash = exports.date_collisions(files).select("account", "date")
-    return decoded.join(faulty, "path", "left_anti").join(clash, ["account", "date"], "left_anti")
+    """Every daily file that decodes without a fault: ``account, date, path, sha256`` and its stored form ``doc``."""
+    checked = runs.checked_documents(runs.daily_files(_listing(spark, folder), EXPORTS_ROOT))
+    return checked.filter(F.col("doc").isNotNull())
 
 
 def normalize_exports(spark: SparkSession, folder: str) -> DataFrame:
-    docs = documents.normalize_documents(_valid_documents(spark, folder))
-    return docs.select("account", "date", F.to_json("doc").alias("doc"))
+    """The stored form of every valid daily file. Files that share a date give a row each."""
+    return _valid_documents(spark, folder).select("path", "account", "date", F.to_json("doc").alias("doc"))
 
 
 def date_prefix_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +466,7 @@ def items_missing_from_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def recompressed_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Files with a new hash whose normalised document equals the stored one."""
-    docs = documents.normalize_documents(_valid_documents(spark, folder))
+    docs = _valid_documents(spark, folder)
     stored = _raw(spark, folder).select(
         "account", "date", F.col("sha256").alias("old_sha256"), F.to_json(F.parse_json("json")).alias("_stored")
     )
@@ -409,9 +506,17 @@ def mtime_prefilter(spark: SparkSession, folder: str, last_run: datetime | None
 
 
 def upsert_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert or replace stored documents from every daily file that decodes and normalises."""
-    docs = documents.normalize_documents(_valid_documents(spark, folder))
-    return runs.upsert_raw_files(_raw(spark, folder), docs)
+    """Insert or replace the stored document of every valid daily file whose date no other file shares, and commit."""
+    clash = exports.date_collisions(_files(spark, folder).drop("content")).select("account", "date")
+    incoming = _valid_documents(spark, folder).join(clash, ["account", "date"], "left_anti")
+    store = _store(spark)
+
+    def upsert(attempt: Attempt) -> dict:
+        rows = attempt.stage("incoming", incoming.select("account", "date", "sha256", F.to_json("doc").alias("json")))
+        attempt.replace("raw_files", rows)
+        return {"upserted": "raw_files"}
+
+    return store.change(upsert, store.state(_state(spark, folder))).raw_files
 
 
 # -- incremental runs --------------------------------------------------------------
@@ -575,9 +680,8 @@ def run_summary(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TI
 
 
 def integrity_audit(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Run a latest-mode ingest, audit the committed tables and fail on violations."""
-    result = runs.ingest_latest(spark, _listing(spark, folder), _store(spark), _state(spark, folder), now, EXPORTS_ROOT)
-    t = result.tables
+    """Upgrade a store, ingest into it, audit the committed tables and fail on violations."""
+    t = _upgraded_and_ingested(spark, folder, UPGRADE_TIME, now)
     report = audit.integrity_audit(t.timeline_item, t.place, t.raw_files)
     guarded = report.withColumn(
         "n",

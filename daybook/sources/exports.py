@@ -64,6 +64,11 @@ def daily_path_pattern(exports_root: str) -> str:
     return rf"^(?:file:)?{root}/([^/]+)/{re.escape(DAILY_FOLDER)}/([^/]+)$"
 
 
+def account_of(path: Column | str, exports_root: str = "/exports") -> Column:
+    """The account that a listed path belongs to, empty when it is no file of a daily folder."""
+    return F.regexp_extract(path, daily_path_pattern(exports_root), 1)
+
+
 def scan_exports(listing: DataFrame, exports_root: str = "/exports") -> DataFrame:
     """Keep the daily files of every account folder and derive their keys.
 

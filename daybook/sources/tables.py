@@ -41,6 +41,23 @@ PLACE_SCHEMA = T.StructType(
 )
 TABLES = {"raw_files": RAW_FILES_SCHEMA, "timeline_item": TIMELINE_ITEM_SCHEMA, "place": PLACE_SCHEMA}
 
+# What a run remembers of every daily file it has seen. ``pending`` marks changed files of failed accounts.
+SEEN_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("account", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modification_time", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("sha256", T.StringType()),
+        T.StructField("pending", T.BooleanType()),
+    ]
+)
+# All tables that a store can hold, their keys, and the columns that decide where a row is stored.
+STORED = {**TABLES, "seen_files": SEEN_FILES_SCHEMA}
+KEYS = {"raw_files": ["account", "date"], "timeline_item": ["item_id"], "place": ["place_id"], "seen_files": ["path"]}
+DIVIDED_BY = {**KEYS, "seen_files": ["account", "date"]}
+
 
 @dataclass(frozen=True)
 class StoredTables:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.plans import ingest
-from daybook.plans.store import SnapshotStore
+from daybook.plans.store import Attempt, SnapshotStore
 from tests.exports_builder import (
     daily,
     doc,
@@ -187,12 +187,30 @@ def test_stored_form_is_normalised(spark, scratch):
     assert entry["place"] is None
 
 
-def test_interrupted_attempt_is_never_read(spark, scratch):
-    files = [daily("u1", "2024-02-01.json.gz", gz(doc(item(1, 1))))]
-    store = SnapshotStore(spark, scratch)
-    attempt = store.begin()
-    ingest.refresh_raw(spark, listing(spark, files), stored(spark), attempt)
-    assert store.latest() is None
-    res = ingest.ingest_latest(spark, listing(spark, files), store, stored(spark), NOW)
-    assert versions(res) == {A: (1, None)}
-    assert store.latest().raw_files.count() == 1
+class Stopped(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("mode", ["latest", "arrival"])
+def test_run_stopped_at_any_write_is_started_again(spark, scratch, monkeypatch, mode):
+    files = [daily("u1", "2024-02-01.json.gz", gz(doc(item(1, 2, place(1, 1)), item(2, 1))))]
+    state = stored(spark, items=[stored_item(1, 1)])
+    clean = run(spark, scratch + "/clean", files, state, mode)
+    write, left = Attempt._write_parts, []
+
+    def stopping(*args):
+        if not left:
+            raise Stopped
+        left.pop()
+        return write(*args)
+
+    monkeypatch.setattr(Attempt, "_write_parts", stopping)
+    for written in range(3):
+        left[:] = [None] * written
+        with pytest.raises(Stopped):
+            run(spark, scratch + "/stopped", files, state, mode)
+        assert SnapshotStore(spark, scratch + "/stopped").latest() is None
+    monkeypatch.undo()
+    again = run(spark, scratch + "/stopped", files, state, mode)
+    for name in ("raw_files", "timeline_item", "place"):
+        assert sorted(again.tables.read(name).collect()) == sorted(clean.tables.read(name).collect())
