@@ -31,8 +31,6 @@ from daybook.session import prepare
 from daybook.sources.exports import date_collisions, decode_exports, fingerprint, scan_exports
 from daybook.sources.tables import KEYS, StoredTables, read_manifest
 
-FILE_RULES = ("gzip", "utf8", "json")
-
 
 def daily_files(listing: DataFrame, exports_root: str = "/exports") -> DataFrame:
     """Daily files with ``account``, ``date`` and ``sha256`` of their compressed bytes."""
@@ -189,14 +187,13 @@ def checked_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def find_changes(
-    listing: DataFrame, state: State, scratch: Callable[[str, DataFrame], DataFrame], exports_root: str, touched_only: bool
-) -> FoundChanges:
-    """Compare the listing with the stored hashes, then decode, check and normalise the changed files.
+def compare_files(
+    listing: DataFrame, state: State, exports_root: str = "/exports", touched_only: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Every daily file with ``opened``, ``changed`` and ``is_new``, and the opened ones with content and hash.
 
-    Nothing is written when no file changed. Otherwise each changed file is decompressed once, and what
-    later steps need is staged with ``scratch``. With ``touched_only``, files that the last run has seen
-    as they are now count as unchanged, and their content is not read.
+    With ``touched_only``, files that the last run has seen as they are now count as unchanged, and
+    their content is not read.
     """
     manifest = read_manifest(state.raw_files)
     if not state.current:
@@ -209,7 +206,18 @@ def find_changes(
     if touched_only:
         others = every.join(files.select("path"), "path", "left_anti")
         files = files.unionByName(others.withColumns({"opened": F.lit(False), "changed": F.lit(False), "is_new": F.lit(False)}), True)
-    files = files.persist()
+    return files.persist(), hashed
+
+
+def find_changes(
+    listing: DataFrame, state: State, scratch: Callable[[str, DataFrame], DataFrame], exports_root: str, touched_only: bool
+) -> FoundChanges:
+    """Compare the listing with the stored hashes, then decode, check and normalise the changed files.
+
+    Nothing is written when no file changed. Otherwise each changed file is decompressed once, and what
+    later steps need is staged with ``scratch``.
+    """
+    files, hashed = compare_files(listing, state, exports_root, touched_only)
     n_changed = files.filter("changed").count()
     clashes = collision_faults(files)
     if not n_changed:
@@ -218,10 +226,13 @@ def find_changes(
     if not state.raw_files.isEmpty():  # otherwise every file is new
         content = hashed.join(files.filter("changed").select("path", "sha256"), ["path", "sha256"], "left_semi")
     documents = scratch("documents", checked_documents(content))
-    faults = documents.select("account", "path", "date", F.explode("faults").alias("_f")).select(
-        "account", "path", "date", "_f.pos", "_f.rule"
-    )
-    return FoundChanges(files, documents, faults.unionByName(clashes), n_changed)
+    return FoundChanges(files, documents, rule_faults(documents).unionByName(clashes), n_changed)
+
+
+def rule_faults(documents: DataFrame) -> DataFrame:
+    """The faults of checked documents, a row each: ``account, path, date, pos, rule``."""
+    exploded = documents.select("account", "path", "date", F.explode("faults").alias("_f"))
+    return exploded.select("account", "path", "date", "_f.pos", "_f.rule")
 
 
 def run_time(now: datetime | None) -> datetime:
@@ -332,6 +343,11 @@ def run_ingest(
     return IngestResult(committed or state, faults, counts, committed and committed.number, found.files)
 
 
+def merge_nothing(attempt: Attempt, incoming: DataFrame, now: datetime) -> tuple[list[DataFrame], dict]:
+    """Leave items and places as they are."""
+    return [], {}
+
+
 def ingest_raw(
     spark: SparkSession,
     listing: DataFrame,
@@ -340,7 +356,7 @@ def ingest_raw(
     exports_root: str = "/exports",
 ) -> IngestResult:
     """Bring raw_files up to date; items and places stay as they are."""
-    return run_ingest(spark, listing, store, lambda *_: ([], {}), base, exports_root=exports_root)
+    return run_ingest(spark, listing, store, merge_nothing, base, exports_root=exports_root)
 
 
 def incoming_occurrences(incoming: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ results are reproducible; pass ``now`` for a real run.
 
 from __future__ import annotations
 
+import contextlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook.operators import activity, audit, dedup, documents, merge, mobility, profile
 from daybook.plans import ingest as runs
 from daybook.plans import maintenance
-from daybook.plans.ingest import IngestResult
+from daybook.plans.ingest import IngestResult, Merge
 from daybook.plans.store import Attempt, SnapshotStore, State
 from daybook.session import new_run_dir, prepare, spread
 from daybook.sources import exports
@@ -476,33 +477,17 @@ def recompressed_exports(spark: SparkSession, folder: str) -> DataFrame:
     ).select("path", "account", "date", "old_sha256", F.col("sha256").alias("new_sha256"))
 
 
-def mtime_prefilter(spark: SparkSession, folder: str, last_run: datetime | None = None) -> DataFrame:
-    """Change detection that hashes only files modified since the last run.
+def mtime_prefilter(spark: SparkSession, folder: str) -> DataFrame:
+    """Change detection that hashes only the files touched since the last run.
 
-    A stored file last modified before the last run was already seen by it and
-    is taken as unchanged; every other daily file is hashed and compared. The
-    last run time defaults to the newest server update in the stored tables.
+    A run on the older listing remembers time, length and hash of every daily file. In the newer listing only files
+    that are new, look different or were left over by a failed account are hashed; the others cannot have changed.
     Output: ``path, account, date, hashed, changed``.
     """
-    state = _state(spark, folder)
-    if last_run is None:
-        stamps = state.timeline_item.select("server_last_updated").unionByName(
-            state.place.select("server_last_updated")
-        )
-        last_run = stamps.agg(F.max("server_last_updated")).first()[0]
-    files = _files(spark, folder)
-    stored = manifest_of(state.raw_files).withColumnRenamed("sha256", "_stored")
-    keyed = files.join(stored, ["account", "date"], "left")
-    cutoff = F.lit(last_run).cast("timestamp") if last_run is not None else F.lit(None).cast("timestamp")
-    trusted = F.col("_stored").isNotNull() & F.coalesce(F.col("modification_time") < cutoff, F.lit(False))
-    sha = F.when(~trusted, exports.fingerprint("content"))
-    return keyed.select(
-        "path",
-        "account",
-        "date",
-        (~trusted).alias("hashed"),
-        F.when(trusted, F.lit(False)).otherwise(F.col("_stored").isNull() | (sha != F.col("_stored"))).alias("changed"),
-    )
+    store = _store(spark)
+    runs.run_ingest(spark, _listing(spark, folder), store, runs.merge_nothing, _state(spark, folder), touched_only=True)
+    files, _ = runs.compare_files(_listing(spark, folder, "export_files_next"), store.latest(), EXPORTS_ROOT, touched_only=True)
+    return files.select("path", "account", "date", F.col("opened").alias("hashed"), "changed")
 
 
 def upsert_raw_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -549,6 +534,37 @@ def ingest_arrival(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN
     return _item_result(result.tables.timeline_item)
 
 
+class Stopped(Exception):
+    """Ends a run in a restart drill."""
+
+
+def _restarted(spark: SparkSession, folder: str, merge_documents: Merge, now: datetime) -> DataFrame:
+    """A restart drill: one run ends after raw_files is written, one before its commit, and a third one does it all."""
+
+    def after_documents(*_) -> None:
+        raise Stopped
+
+    def before_commit(*arguments) -> None:
+        merge_documents(*arguments)
+        raise Stopped
+
+    store = _store(spark)
+    for step in (after_documents, before_commit, merge_documents):
+        with contextlib.suppress(Stopped):
+            result = runs.run_ingest(spark, _listing(spark, folder), store, step, _state(spark, folder), now, EXPORTS_ROOT)
+    return _item_result(result.tables.timeline_item)
+
+
+def resume_interrupted_ingest(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Restart a stopped latest-mode run; nothing of the stopped run is lost, repeated or shown."""
+    return _restarted(spark, folder, runs.merge_latest, now)
+
+
+def resume_interrupted_arrival(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Restart a stopped arrival-mode run."""
+    return _restarted(spark, folder, runs.merge_arrival, now)
+
+
 def initial_load(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """First load of the whole export history into an empty store."""
     prepare(spark)

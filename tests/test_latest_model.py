@@ -171,3 +171,9 @@ def test_arrival_run_matches_model(spark, scale):
     folder = data_dir(scale)
     got = {tuple(r) for r in jobs.ingest_arrival(spark, folder).collect()}
     assert got == arrival_model(folder)
+
+
+def test_restarted_runs_match_the_models(spark):
+    folder = data_dir("sf0.001")
+    assert {tuple(r) for r in jobs.resume_interrupted_ingest(spark, folder).collect()} == model(folder)
+    assert {tuple(r) for r in jobs.resume_interrupted_arrival(spark, folder).collect()} == arrival_model(folder)

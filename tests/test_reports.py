@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from daybook.operators.documents import typed_occurrences
 from daybook.plans import jobs
 from daybook.sources.tables import read_table
+from tests.plain_store import PlainStore, rows_of
 
 
 def test_approx_items_per_account_within_bounds(spark, sf001):
@@ -41,11 +42,13 @@ def test_approx_frequent_places_within_bounds(spark, sf001):
         assert abs(r.share - r.est_n / total) < 1e-9
 
 
-def test_mtime_prefilter_only_skips_unchanged(spark, sf001):
-    changed = {r.path for r in jobs.changed_files(spark, sf001).collect()}
+def test_mtime_prefilter_finds_every_changed_file(spark, sf001):
+    store = PlainStore(sf001)
+    store.ingest(rows_of(sf001, "export_files"), jobs.DEFAULT_RUN_TIME)
+    _, told = store.ingest(rows_of(sf001, "export_files_next"), jobs.DEFAULT_RUN_TIME)  # hashes every file
     rows = jobs.mtime_prefilter(spark, sf001).collect()
-    assert {r.path for r in rows if r.changed} <= changed
-    assert all(r.hashed for r in rows if r.path in changed and r.changed)
+    assert {r.path: r.changed for r in rows} == {path: changed for path, (_, changed, _) in told.items()}
+    assert 0 < sum(r.hashed for r in rows) < len(rows) / 2
 
 
 def test_modes_differ_only_where_reported(spark, sf001):
