@@ -6,6 +6,8 @@ account whose documents hold it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +64,44 @@ def location_fixes(raw_files: DataFrame) -> DataFrame:
     )
 
 
+# The finest level of the heatmap; level n has 2^n columns and rows.
+FINEST_LEVEL = 16
+
+
+def anonymous_heatmap(raw_files: DataFrame, k: int = 3) -> DataFrame:
+    """Cells of a world grid with their numbers of fixes and accounts, none with fewer than ``k`` accounts.
+
+    The finest cells that enough accounts share are published; the fixes of all others go on to the cell
+    one level up. A cell that isn't published has fewer than ``k`` accounts, so only short lists of names
+    move up. Every level is stored before the next, as both the result and the next level read it.
+    """
+    size = 1 << FINEST_LEVEL
+    fixes = location_fixes(raw_files)
+
+    def cell(degrees: Column, span: int) -> Column:
+        return F.least(F.floor((degrees + span / 2) / span * size), F.lit(size - 1)).cast("int")
+
+    where = {"cell_x": cell(F.col("longitude"), 360), "cell_y": cell(F.col("latitude"), 180)}
+    per_item = fixes.withColumns(where).groupBy("item_id", *where).agg(F.count(F.lit(1)).alias("n_fixes")).checkpoint()
+    accounts = _identified(raw_files).select(F.col("item_key").alias("item_id"), "account").distinct()
+    visitors = per_item.join(accounts, "item_id").select(*where, "account").distinct().checkpoint()
+    n_accounts = visitors.groupBy(*where).agg(F.count(F.lit(1)).alias("n_accounts"))
+    few = n_accounts.filter(F.col("n_accounts") < k)
+    names = visitors.join(few.select(*where), [*where]).groupBy(*where).agg(F.collect_set("account").alias("accounts"))
+    cells = per_item.groupBy(*where).agg(F.sum("n_fixes").alias("n_fixes")).join(n_accounts, [*where]).join(names, [*where], "left")
+    published = []
+    for level in range(FINEST_LEVEL, -1, -1):
+        cells = cells.checkpoint()
+        published.append(
+            cells.filter(F.col("n_accounts") >= k).select(F.lit(level).alias("level"), *where, "n_fixes", F.col("n_accounts").cast("long"))
+        )
+        up = cells.filter(F.col("n_accounts") < k).withColumns({name: F.shiftright(name, 1) for name in where})
+        cells = up.groupBy(*where).agg(
+            F.sum("n_fixes").alias("n_fixes"), F.array_distinct(F.flatten(F.collect_list("accounts"))).alias("accounts")
+        ).withColumn("n_accounts", F.size("accounts"))
+    return reduce(DataFrame.unionByName, published)
+
+
 def _distance_km(a: Column, b: Column) -> Column:
     """Great-circle distance of two fixes."""
     north, east = (F.radians(b[axis] - a[axis]) / 2 for axis in ("latitude", "longitude"))

@@ -160,7 +160,7 @@ class FoundChanges:
 
     def incoming(self, stored: DataFrame | None = None) -> DataFrame:
         """Documents of accounts that did not fail, without those that ``stored`` (a manifest) already has."""
-        ok = self.documents.filter(F.col("doc").isNotNull()).join(failed_accounts(self.faults), "account", "left_anti")
+        ok = self.documents.filter(F.size("faults") == 0).join(failed_accounts(self.faults), "account", "left_anti")
         if stored is not None:
             ok = ok.join(stored, ["account", "date", "sha256"], "left_anti")
         return ok.select("account", "date", "sha256", "doc")
@@ -172,9 +172,10 @@ def untouched_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     return files.join(seen.filter(~F.col("pending")).select(*same), same, "left_semi").select("path")
 
 
-def checked_documents(files: DataFrame) -> DataFrame:
+def checked_documents(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded daily files: ``account, date, path, sha256, faults`` and ``doc``, the stored form of those without faults.
 
+    ``keep`` names further columns to carry along.
     ``faults`` is an array of ``pos`` and ``rule``; a file that cannot be decoded has one, without ``pos``.
     """
     kind = "array<struct<pos: int, rule: string>>"
@@ -182,7 +183,7 @@ def checked_documents(files: DataFrame) -> DataFrame:
     inside = F.transform(document_rule_faults("doc"), lambda f: F.struct(f["pos"].alias("pos"), f["field"].alias("rule")))
     checked = decode_exports(files).withColumn("faults", F.when(F.col("error").isNotNull(), whole).otherwise(inside.cast(kind)))
     return checked.select(
-        *("account", "date", "path", "sha256", "faults"),
+        *("account", "date", "path", "sha256", *keep, "faults"),
         F.when(F.size("faults") == 0, normalized_document("doc")).alias("doc"),
     )
 

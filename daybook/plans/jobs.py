@@ -20,7 +20,7 @@ from daybook.plans import ingest as runs
 from daybook.plans import maintenance
 from daybook.plans.ingest import IngestResult, Merge
 from daybook.plans.store import Attempt, SnapshotStore, State
-from daybook.session import new_run_dir, prepare, spread
+from daybook.session import new_run_dir, prepare, shared_dir, spread
 from daybook.sources import exports
 from daybook.sources.tables import StoredTables, empty_tables, read_manifest as manifest_of, read_table, read_tables
 
@@ -191,6 +191,12 @@ def location_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(fixes.schema).parquet(target).drop("day")
 
 
+def anonymous_heatmap(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Where people go, in cells so large that each shows at least ``k`` accounts."""
+    shared_dir(spark)
+    return mobility.anonymous_heatmap(_raw(spark, folder), k)
+
+
 def trip_distances(spark: SparkSession, folder: str) -> DataFrame:
     return mobility.trip_distances(_raw(spark, folder))
 
@@ -333,6 +339,15 @@ def erase_account(spark: SparkSession, folder: str, account: str | None = None)
     return maintenance.erase_account(store, account, new_run_dir(spark, "erased")).removed
 
 
+def repair_store(spark: SparkSession, folder: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Mend the store that a run leaves which ended after writing raw_files; lists every id with its fault."""
+    tables = _state(spark, folder)
+    raw = runs.ingest_raw(spark, _listing(spark, folder), _store(spark), tables, EXPORTS_ROOT).tables.raw_files
+    store = _store(spark)
+    store.adopt(StoredTables(raw, tables.timeline_item, tables.place))
+    return maintenance.repair_store(store, now, new_run_dir(spark, "repaired"))
+
+
 def _two_runs(spark: SparkSession, folder: str, base: StoredTables | None, touched_only: bool = False) -> tuple[SnapshotStore, IngestResult]:
     """Ingest both listings, one after the other, into one store."""
     store = _store(spark)

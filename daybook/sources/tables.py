@@ -53,9 +53,17 @@ SEEN_FILES_SCHEMA = T.StructType(
         T.StructField("pending", T.BooleanType()),
     ]
 )
+# The newest version of every item that a stream of changes has published.
+ITEM_VERSIONS_SCHEMA = T.StructType([T.StructField("item_id", T.StringType()), T.StructField("last_saved", T.TimestampType())])
 # All tables that a store can hold, their keys, and the columns that decide where a row is stored.
-STORED = {**TABLES, "seen_files": SEEN_FILES_SCHEMA}
-KEYS = {"raw_files": ["account", "date"], "timeline_item": ["item_id"], "place": ["place_id"], "seen_files": ["path"]}
+STORED = {**TABLES, "seen_files": SEEN_FILES_SCHEMA, "item_versions": ITEM_VERSIONS_SCHEMA}
+KEYS = {
+    "raw_files": ["account", "date"],
+    "timeline_item": ["item_id"],
+    "place": ["place_id"],
+    "seen_files": ["path"],
+    "item_versions": ["item_id"],
+}
 DIVIDED_BY = {**KEYS, "seen_files": ["account", "date"]}
 
 

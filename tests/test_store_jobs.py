@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections import Counter, defaultdict
+
 import pytest
 
-from daybook.plans import jobs
+from daybook.plans import jobs, maintenance
+from daybook.plans.store import SnapshotStore
+from daybook.sources.exports import BINARY_FILE_SCHEMA
+from daybook.sources.tables import read_tables
+from daybook.streaming import changes
 from tests.conftest import data_dir
-from tests.plain_store import PlainStore, mentioned, rows_of
+from tests.plain_store import DAILY, PlainStore, decoded, instant, mentioned, naive, rows_of, uuid_key
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
@@ -92,3 +100,129 @@ def test_concurrent_ingests(spark, folder):
 def test_integrity_audit_passes_after_the_upgrade(spark, folder):
     rows = {(row.tbl, row.rule, row.col): row.n for row in jobs.integrity_audit(spark, folder).collect()}
     assert len(rows) == 17 and not any(n for (_, rule, _), n in rows.items() if rule != "orphan")
+
+
+def copies_of(folder):
+    """Every copy of an item or place that a store holds after a run which only wrote raw_files, by table and id."""
+    store = PlainStore(folder)
+    store.ingest(rows_of(folder, "export_files"), jobs.DEFAULT_RUN_TIME)
+    copies = defaultdict(list)
+    least = dt.datetime.min
+    for name, key in (("timeline_item", "item_id"), ("place", "place_id")):
+        for row in rows_of(folder, name):
+            body = json.loads(row["json"])
+            place = body.get("place") if name == "timeline_item" else None
+            place_id = place["placeId"].lower() if place else None
+            agrees = name == "place" or (row["place_id"] or "").lower() == (place_id or "")
+            whole = row["last_saved"] and row["server_last_updated"] and agrees
+            version, server = naive(row["last_saved"]) or instant(body["lastSaved"]), naive(row["server_last_updated"]) or least
+            copies[name, row[key].lower()].append((version, True, server, "", "", 0, place_id, bool(whole)))
+            if place:
+                copies["place", place_id].append((instant(place["lastSaved"]), False, least, "", "", 0, None, True))
+    for (account, date), (_, items) in store.raw.items():
+        for pos, item in enumerate(items):
+            place = item.get("place")
+            where = (False, least, account, date, pos)
+            place_id = uuid_key(place["placeId"]) if place else None
+            copies["timeline_item", uuid_key(item["itemId"])].append((instant(item["lastSaved"]), *where, place_id, True))
+            if place:
+                copies["place", place_id].append((instant(place["lastSaved"]), *where, None, True))
+    return copies
+
+
+def test_repair_store(spark, folder):
+    expected = set()
+    for (name, key), own in copies_of(folder).items():
+        kept, stored = max(own, key=lambda copy: copy[:6]), [copy for copy in own if copy[1]]
+        if not stored:
+            fault = "missing"
+        elif kept[0] > max(copy[0] for copy in stored):
+            fault = "stale"
+        else:
+            fault = "damaged" if len(stored) > 1 or not all(copy[7] for copy in stored) else None
+        expected.add((name, key, kept[0], kept[6], fault))
+    assert {"missing", "stale", "damaged"} <= {row[4] for row in expected}
+    assert result(jobs.repair_store(spark, folder)) == expected
+
+
+def test_repaired_store_has_no_faults(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/store")
+    store.adopt(read_tables(spark, data_dir("odd")))
+    maintenance.repair_store(store, jobs.DEFAULT_RUN_TIME, f"{scratch}/repaired")
+    state = store.latest()
+    assert maintenance.repair_store(store, jobs.DEFAULT_RUN_TIME, f"{scratch}/repaired").filter("fault is not null").isEmpty()
+    assert store.latest().number == state.number
+    places = {row.place_id for row in state.place.collect()}
+    items = state.timeline_item.collect()
+    assert {row.place_id for row in items if row.place_id} <= places
+    assert len({row.item_id for row in items}) == len(items) and all(row.server_last_updated for row in items)
+
+
+def item_changes(folder):
+    files = []
+    for number, listing in enumerate(["export_files", "export_files_next"]):
+        for row in rows_of(folder, listing):
+            match = DAILY.match(row["path"])
+            if match and match[2].endswith(".gz") and row["length"]:
+                files.append((row["modification_time"], row["path"], number, match[1], row["content"]))
+    versions = {key: row["version"] for key, row in PlainStore(folder).items.items()}
+    found = set()
+    for time, _, _, account, content in sorted(files, key=lambda file: file[:3]):
+        items, faults = decoded(content)
+        newest = {}
+        for item in items if not faults else ():
+            key = uuid_key(item["itemId"])
+            newest[key] = max(newest.get(key, dt.datetime.min), instant(item["lastSaved"]))
+        for key, version in newest.items():
+            if key not in versions or version > versions[key]:
+                found.add((key, version, versions.get(key), naive(time), account))
+                versions[key] = version
+    return found
+
+
+def test_stream_item_changes(spark, folder):
+    assert result(changes.stream_item_changes(spark, folder)) == item_changes(folder)
+
+
+def test_changes_do_not_depend_on_batches_or_restarts(spark, scratch):
+    folder = data_dir("sf0.001")
+    rows = sorted(
+        ((row["modification_time"], row["path"], name, row["length"], row["content"]) for name in ("export_files", "export_files_next") for row in rows_of(folder, name)),
+        key=lambda row: row[:3],
+    )
+    fields = f"{scratch}/listing"
+    schema = BINARY_FILE_SCHEMA.add("listing", "string") if "listing" not in BINARY_FILE_SCHEMA.names else BINARY_FILE_SCHEMA
+    items = spark.read.parquet(f"{folder}/timeline_item.parquet")
+    for number, (begin, end) in enumerate([(0, 7), (7, 8), (8, 60), (60, len(rows))]):
+        part = [(path, time, length, content, name) for time, path, name, length, content in rows[begin:end]]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{fields}/{number}")
+        published = changes.ItemChanges(spark, f"{scratch}/changes", items)
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(fields)
+        changes.run_changes(stream, published, f"{scratch}/checkpoint")
+    published.process(spark.createDataFrame(part, schema), 3)  # a batch that comes again
+    assert result(published.published()) == item_changes(folder)
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_anonymous_heatmap(spark, folder, k):
+    accounts = defaultdict(set)
+    for (account, _), (_, items) in PlainStore(folder).raw.items():
+        for item in items:
+            accounts[uuid_key(item["itemId"])].add(account)
+    size = 1 << 16
+    fixes, people = Counter(), defaultdict(set)
+    for row in jobs.location_fixes(spark, folder).collect():
+        cell = min(int((row.longitude + 180) / 360 * size), size - 1), min(int((row.latitude + 90) / 180 * size), size - 1)
+        fixes[cell] += 1
+        people[cell] |= accounts[row.item_id]
+    expected = set()
+    for level in range(16, -1, -1):
+        up, up_people = Counter(), defaultdict(set)
+        for cell, n in fixes.items():
+            if len(people[cell]) >= k:
+                expected.add((level, *cell, n, len(people[cell])))
+            else:
+                up[cell[0] >> 1, cell[1] >> 1] += n
+                up_people[cell[0] >> 1, cell[1] >> 1] |= people[cell]
+        fixes, people = up, up_people
+    assert result(jobs.anonymous_heatmap(spark, folder, k)) == expected
