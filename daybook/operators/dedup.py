@@ -81,8 +81,10 @@ def current_items_with_place(raw_files: DataFrame) -> DataFrame:
     items = item_candidates(occ, payload=False).select(
         F.col("item_key").alias("item_id"), "end_date", "last_saved", F.col("place_key").alias("place_id")
     )
-    places = place_candidates(occ, payload=False).select(F.col("place_key").alias("place_id"), F.col("place_name"))
-    return items.join(places, "place_id", "left").select(
+    places = place_candidates(occ, payload=False).select(F.col("place_key").alias("_place"), F.col("place_name"))
+    # Items without a place match nothing; a key of their own spreads them over all tasks of the join.
+    items = items.withColumn("_place", F.coalesce("place_id", F.concat(F.lit("none of "), "item_id")))
+    return items.join(places, "_place", "left").select(
         "item_id", "end_date", "last_saved", "place_id", "place_name"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.json import object_map
-from daybook.operators.dedup import current_items_with_place, item_candidates, place_candidates, place_payload_fingerprint
+from daybook.operators.dedup import item_candidates, place_candidates, place_payload_fingerprint
 from daybook.operators.documents import parsed_raw_files, raw_occurrences, typed_occurrences, with_item_fields
 
 DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -64,11 +64,9 @@ def item_key_profile(raw_files: DataFrame) -> DataFrame:
 
 def account_activity_summary(raw_files: DataFrame) -> DataFrame:
     """Per account: stored dates, current items it holds, with places, and their time span."""
-    current = current_items_with_place(raw_files)
-    holders = typed_occurrences(raw_files).filter(F.col("item_key").isNotNull()).select(
-        "account", F.col("item_key").alias("item_id")
-    ).distinct()
-    held = holders.join(current, "item_id")
+    occ = typed_occurrences(raw_files).filter(F.col("item_key").isNotNull())
+    current = item_candidates(occ, payload=False).select("item_key", "end_date", F.col("place_key").alias("place_id"))
+    held = occ.select("account", "item_key").distinct().join(current, "item_key")
     per_account = held.groupBy("account").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count("place_id").alias("n_with_place"),
