@@ -8,6 +8,7 @@ row's key and the position in the text alone, not on batches or partitions.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from daybook.llm.common import read_table
 
 SPACE = "▁"  # stands for a space in the vocabulary
-WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")  # no piece reaches across the ends of these
+LONG = 512  # characters; longer words are cut, so that the work and memory for one stay bounded
+WORD = re.compile(f"{SPACE}{{0,{LONG}}}[^{SPACE}\n]{{1,{LONG}}}|{SPACE}{{1,{LONG}}}|\n")  # no sampled piece reaches across the ends of these
 MODEL_FILE = "piece_bpe_32k.model"
-# A task forgets the lattices it has built when it knows this many words, and takes so many characters at a time.
-KNOWN_WORDS, BLOCK_CHARS = 100_000, 1_000_000
+# A task forgets the lattices it has built when they have this many edges, and takes so many characters at a time.
+KNOWN_EDGES, BLOCK_CHARS = 2_000_000, 500_000
 BASE = 0x9E3779B97F4A7C15  # of the polynomial hashes that find pieces inside words
 
 
@@ -110,31 +112,37 @@ class Lattices:
     def __init__(self, model: PieceModel) -> None:
         self.longest = model.longest
         self.powers = np.array([pow(BASE, i, 1 << 64) for i in range(self.longest + 1)], np.uint64)
-        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # by length: hashes in order, ids and weights
+        # By length: hashes in order, ids and weights, and which top 16 bits occur among the hashes.
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
         for length in {len(piece) for piece in model.ids}:
             own = [piece for piece in model.ids if len(piece) == length]
             codes = _codes(own).reshape(-1, length)
             hashes = (codes * self.powers[length - 1 :: -1][:length]).sum(axis=1, dtype=np.uint64)
             order = np.argsort(hashes)
             ids = np.array([model.ids[piece] for piece in own], np.int32)[order]
-            self.pieces[length] = hashes[order], ids, np.array(model.weights)[ids]
+            tops = np.zeros(1 << 16, bool)
+            tops[hashes >> np.uint64(48)] = True
+            self.pieces[length] = hashes[order], ids, np.array(model.weights)[ids], tops
         self._forget()
 
     def _forget(self) -> None:
         self.first_node: dict[str, int] = {}
         self.n_nodes = 0
         self.until, self.piece, self.length = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.first_edge = np.zeros(0, np.int32)  # of every node
 
     def _edges(self, end: int, hashes: deque, reached: deque, n: int) -> tuple[np.ndarray, ...]:
         """Word, piece, length and log-probability of all pieces that end at a position of the first ``n`` words."""
         found = []
         for length in range(1, min(end, self.longest) + 1):
             if length in self.pieces:
-                known, ids, weights = self.pieces[length]
+                known, ids, weights, tops = self.pieces[length]
                 own = hashes[0] - hashes[length][:n] * self.powers[length]
+                word = np.flatnonzero(tops[own >> np.uint64(48)])  # most words end here without a search
+                own = own[word]
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                word = np.flatnonzero(known[at] == own)
-                at = at[word]
+                same = known[at] == own
+                word, at = word[same], at[same]
                 found.append((word, ids[at], np.full(len(word), length, np.int32), reached[length - 1][word] + weights[at]))
         columns = [np.concatenate(column) for column in zip(*found, strict=True)]
         order = np.argsort(columns[0], kind="stable")
@@ -151,12 +159,14 @@ class Lattices:
         # The newest position stands first; as many are kept as a piece is long.
         hashes = deque([np.zeros(len(words), np.uint64)], self.longest + 1)
         reached = deque([np.zeros(len(words))], self.longest)
-        edges = []
+        edges, n_edges = [], np.zeros(len(codes) + len(words), np.int64)
         for end in range(1, int(sizes[0]) + 1):
             n = int(np.searchsorted(-sizes, -end, side="right"))
             hashes.appendleft(hashes[0][:n] * np.uint64(BASE) + codes[starts[:n] + end - 1])
             word, piece, length, chance = self._edges(end, hashes, reached, n)
-            last = np.cumsum(np.bincount(word, minlength=n)) - 1
+            counts = np.bincount(word, minlength=n)
+            n_edges[starts[:n] + np.arange(n) + end] = counts
+            last = np.cumsum(counts) - 1
             begin = np.concatenate([[0], last[:-1] + 1])
             top = np.maximum.reduceat(chance, begin)
             share = np.exp(chance - top[word])
@@ -167,13 +177,24 @@ class Lattices:
             reached.appendleft(top + np.log(total))
         new = [np.concatenate(column) for column in zip(*edges, strict=True)]
         order = np.argsort(new[0], kind="stable")
+        first_edge = len(self.piece) + np.cumsum(n_edges) - n_edges
+        self.first_edge = np.concatenate([self.first_edge, first_edge.astype(np.int32)])
         self.until, self.piece, self.length = (
             np.concatenate([old, column[order]]) for old, column in zip((self.until, self.piece, self.length), new, strict=True)
         )
 
+    def _drawn(self, node: np.ndarray, until: np.ndarray) -> np.ndarray:
+        """The first edge into each node that reaches beyond the drawn share. Most nodes have only a few edges."""
+        edge = self.first_edge[node].astype(np.int64)
+        before = np.flatnonzero(self.until[edge] <= until)
+        while len(before):
+            edge[before] += 1
+            before = before[self.until[edge[before]] <= until[before]]
+        return edge
+
     def nodes_of(self, words: list[str]) -> np.ndarray:
         """The first node of every word; unknown words are added."""
-        if len(self.first_node) > KNOWN_WORDS:
+        if len(self.piece) > KNOWN_EDGES:
             self._forget()
         if new := [word for word in set(words) if word not in self.first_node]:
             self._add(new)
@@ -194,7 +215,8 @@ class Lattices:
         chosen = np.full(sizes.sum(), -1, np.int32)  # the piece that ends at each character
         while len(left):
             draw = _uniform(seeds[row], ends - starts[row])
-            edge = np.searchsorted(self.until, first + left + draw, side="right")
+            node = first + left
+            edge = self._drawn(node, node + draw)
             chosen[ends - 1] = self.piece[edge]
             length = self.length[edge]
             left, ends = left - length, ends - length
@@ -226,13 +248,10 @@ def encode(text: Column, key: Column, model: PieceModel) -> Column:
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
-    """The text that a list of piece ids stands for; null for null."""
-
-    @F.pandas_udf("binary")
-    def texts(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if found is None else model.decode(found) for found in lists], dtype=object)
-
-    return texts(ids).cast("string")
+    """The text that a list of piece ids stands for, as Spark expressions; null for null."""
+    spelled = F.from_json(F.lit(json.dumps([spelled.hex() for spelled in model.spelled])), "array<string>")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(spelled, i)), ""))
+    return F.substring(joined, 2, 1 << 30).cast("string")  # encoding puts a space in front
 
 
 def encode_documents(

@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -71,3 +72,15 @@ def test_every_way_to_cut_has_its_share():
     found = Counter(tuple(ids.tolist()) for ids in Lattices(model).sample([word] * n, seeds))
     assert set(found) <= set(expected)
     assert all(abs(found[way] / n - chance / total) < 0.01 for way, chance in expected.items())
+
+
+def test_very_long_word_takes_seconds(spark, path):
+    model = load_pieces(path)
+    rng = np.random.default_rng(2)
+    letters = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
+    word = letters[rng.integers(0, 64, 1_000_000)].tobytes().decode()  # looks like encoded binary data
+    table = spark.createDataFrame([(1, word), (2, " " * 100_000), (3, "\n" * 1000)], "doc_id long, text string")
+    begin = time.monotonic()
+    found = encode_documents(table, model).withColumn("back", decode(F.col("pieces"), model)).orderBy("doc_id").collect()
+    assert time.monotonic() - begin < 30
+    assert [row.back for row in found] == [word, " " * 100_000, "\n" * 1000]
