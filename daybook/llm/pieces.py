@@ -15,6 +15,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 # A task forgets the lattices it has built when they have this many edges, and takes so many characters at a time.
 KNOWN_EDGES, BLOCK_CHARS = 2_000_000, 500_000
 BASE = 0x9E3779B97F4A7C15  # of the polynomial hashes that find pieces inside words
+TOP = np.uint64(44)  # a shift that leaves the top 20 bits of a hash
 
 
 def _escaped(character: str) -> str:
@@ -112,17 +114,19 @@ class Lattices:
     def __init__(self, model: PieceModel) -> None:
         self.longest = model.longest
         self.powers = np.array([pow(BASE, i, 1 << 64) for i in range(self.longest + 1)], np.uint64)
-        # By length: hashes in order, ids and weights, and which top 16 bits occur among the hashes.
-        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # by length: hashes in order, ids and weights
+        # By length: the top bits of the hashes of all ends of pieces. What isn't the end of one ends no longer piece either.
+        self.ends = [np.zeros(1 << 20, bool) for _ in range(self.longest + 1)]
         for length in {len(piece) for piece in model.ids}:
             own = [piece for piece in model.ids if len(piece) == length]
             codes = _codes(own).reshape(-1, length)
-            hashes = (codes * self.powers[length - 1 :: -1][:length]).sum(axis=1, dtype=np.uint64)
+            hashes = np.zeros(len(own), np.uint64)
+            for back in range(1, length + 1):
+                hashes += codes[:, length - back] * self.powers[back - 1]
+                self.ends[back][hashes >> TOP] = True
             order = np.argsort(hashes)
             ids = np.array([model.ids[piece] for piece in own], np.int32)[order]
-            tops = np.zeros(1 << 16, bool)
-            tops[hashes >> np.uint64(48)] = True
-            self.pieces[length] = hashes[order], ids, np.array(model.weights)[ids], tops
+            self.pieces[length] = hashes[order], ids, np.array(model.weights)[ids]
         self._forget()
 
     def _forget(self) -> None:
@@ -134,15 +138,16 @@ class Lattices:
     def _edges(self, end: int, hashes: deque, reached: deque, n: int) -> tuple[np.ndarray, ...]:
         """Word, piece, length and log-probability of all pieces that end at a position of the first ``n`` words."""
         found = []
+        left, newest = np.arange(n), hashes[0]
         for length in range(1, min(end, self.longest) + 1):
+            own = newest - hashes[length][left] * self.powers[length]
+            more = self.ends[length][own >> TOP]
+            left, newest, own = left[more], newest[more], own[more]
             if length in self.pieces:
-                known, ids, weights, tops = self.pieces[length]
-                own = hashes[0] - hashes[length][:n] * self.powers[length]
-                word = np.flatnonzero(tops[own >> np.uint64(48)])  # most words end here without a search
-                own = own[word]
+                known, ids, weights = self.pieces[length]
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 same = known[at] == own
-                word, at = word[same], at[same]
+                word, at = left[same], at[same]
                 found.append((word, ids[at], np.full(len(word), length, np.int32), reached[length - 1][word] + weights[at]))
         columns = [np.concatenate(column) for column in zip(*found, strict=True)]
         order = np.argsort(columns[0], kind="stable")
@@ -196,9 +201,12 @@ class Lattices:
         """The first node of every word; unknown words are added."""
         if len(self.piece) > KNOWN_EDGES:
             self._forget()
-        if new := [word for word in set(words) if word not in self.first_node]:
-            self._add(new)
-        return np.fromiter(map(self.first_node.__getitem__, words), np.int64, len(words))
+        nodes = np.fromiter(map(self.first_node.get, words, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(nodes < 0)):
+            late = [words[i] for i in missing]
+            self._add(list(dict.fromkeys(late)))
+            nodes[missing] = np.fromiter(map(self.first_node.__getitem__, late), np.int64, len(late))
+        return nodes
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """Backward pass over prepared texts: the ids of one sampled way to cut each of them."""
