@@ -56,6 +56,14 @@ def tree_on_grid(gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarra
     return values, best - float(_gain(gradient.sum(), curvature.sum()))
 
 
+def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Edges of at most ``n_bins`` bins with about equal numbers of values; a frequent value has a bin of its own."""
+    if not len(values):
+        return np.zeros(0)
+    edges, often = np.unique(np.quantile(values, np.linspace(0, 1, n_bins + 1)[1:-1], method="lower"), return_counts=True)
+    return np.union1d(edges, np.nextafter(edges[often > 1], np.inf))
+
+
 @dataclass
 class AdditiveModel:
     """Bin edges and lookup tables; ``score`` gives probabilities of label 1."""
@@ -64,21 +72,23 @@ class AdditiveModel:
     base: float = 0.0
     tables: list[np.ndarray] = field(default_factory=list)
     pairs: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
+    pair_edges: list[np.ndarray] = field(default_factory=list)
 
-    def bins(self, features: np.ndarray) -> np.ndarray:
-        return np.stack([np.searchsorted(e, features[:, i], side="right") for i, e in enumerate(self.edges)], axis=1)
+    def bins(self, features: np.ndarray, edges: list[np.ndarray] | None = None) -> np.ndarray:
+        edges = self.edges if edges is None else edges
+        return np.stack([np.searchsorted(e, features[:, i], side="right") for i, e in enumerate(edges)], axis=1)
 
-    def _margin(self, bins: np.ndarray) -> np.ndarray:
+    def _margin(self, features: np.ndarray) -> np.ndarray:
+        bins, coarse = self.bins(features), self.bins(features, self.pair_edges)
         margin = np.full(len(bins), self.base)
         for i, table in enumerate(self.tables):
             margin += table[bins[:, i]]
-        coarse = bins * PAIR_BINS // BINS
         for (i, j), table in self.pairs.items():
             margin += table[coarse[:, i], coarse[:, j]]
         return margin
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self._margin(self.bins(features))))
+        return 1 / (1 + np.exp(-self._margin(features)))
 
 
 def fit_additive(
@@ -89,16 +99,12 @@ def fit_additive(
     Without both labels the model gives the smoothed share of label 1 everywhere.
     """
     width = features.shape[1]
-    edges = [
-        np.unique(np.quantile(features[:, i], np.linspace(0, 1, BINS + 1)[1:-1])) if len(features) else np.zeros(0)
-        for i in range(width)
-    ]
+    edges, pair_edges = ([bin_edges(features[:, i], n) for i in range(width)] for n in (BINS, PAIR_BINS))
     share = (labels.sum() + 1) / (len(labels) + 2)
-    model = AdditiveModel(edges, float(np.log(share / (1 - share))), [np.zeros(BINS) for _ in range(width)])
+    model = AdditiveModel(edges, float(np.log(share / (1 - share))), [np.zeros(BINS) for _ in range(width)], pair_edges=pair_edges)
     if len(np.unique(labels)) < 2:
         return model
-    bins = model.bins(features)
-    margin = model._margin(bins)
+    bins, margin = model.bins(features), model._margin(features)
 
     def slopes() -> tuple[np.ndarray, np.ndarray]:
         chance = 1 / (1 + np.exp(-margin))
@@ -111,7 +117,7 @@ def fit_additive(
             model.tables[i] += step
             margin += step[bins[:, i]]
 
-    coarse = bins * PAIR_BINS // BINS
+    coarse = model.bins(features, pair_edges)
     cell = {(i, j): coarse[:, i] * PAIR_BINS + coarse[:, j] for i, j in combinations(range(width), 2)}
 
     def grid(pair: tuple[int, int]) -> tuple[np.ndarray, float]:

@@ -7,12 +7,13 @@ mention of a group, that single weights miss.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.common import crc_fold, labelled_rows, read_table, stored
@@ -21,8 +22,9 @@ from daybook.llm.common import crc_fold, labelled_rows, read_table, stored
 MAX_TRAINING_ROWS = 20_000
 HASH_BITS = 20
 STEM = 4
-# Terms that the machine weighs: those that speak most clearly for label 1 in training.
-N_TERMS, N_FACTORS = 512, 4
+N_FACTORS = 4
+# A term is used if it occurs in so many training documents and its chi-squared with the label is this high.
+MIN_DOCUMENTS, MIN_STRENGTH = 5, 40.0
 # Lower-cases A-Z and turns all other ASCII characters but digits and letters into spaces.
 _FOLD = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
 
@@ -59,47 +61,69 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(margins, -50, 50)))
 
 
-def _telling_terms(found: DataFrame, share: float) -> list[int]:
-    """The hashed terms that are most clearly more frequent with label 1, by chi-squared.
+def _telling_terms(found: DataFrame) -> list[int]:
+    """The hashed terms that are clearly more frequent in the rows with label 1.
 
     Terms that speak for label 0 are left out: a toxic remark in an otherwise harmless text stays toxic.
     """
+    share = found.agg(F.avg("label")).first()[0] or 0.0
+    if not 0 < share < 1:
+        return []
     terms = found.select("label", F.explode("terms").alias("term")).groupBy("term")
     counts = terms.agg(F.count("*").alias("n"), (F.sum("label") - F.count("*") * share).alias("excess"))
-    strength = F.col("excess") ** 2 / (F.col("n") * share * (1 - share) + 1)
-    return [row.term for row in counts.where("n >= 5 and excess > 0").orderBy(F.desc(strength), "term").limit(N_TERMS).collect()]
+    strength = F.col("excess") ** 2 / (F.col("n") * share * (1 - share))
+    clear = counts.where((F.col("n") >= MIN_DOCUMENTS) & (F.col("excess") > 0) & (strength >= MIN_STRENGTH))
+    return sorted(row.term for row in clear.collect())
+
+
+def _literal(terms: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(terms)), "array<int>")
+
+
+def chosen_terms(found: DataFrame) -> tuple[list[int], list[int]]:
+    """Terms that speak for label 1 by themselves, and others that do so where one of the first stands."""
+    telling = _telling_terms(found)
+    partners = _telling_terms(found.where(F.arrays_overlap("terms", _literal(telling)))) if telling else []
+    return telling, sorted(set(partners) - set(telling))
 
 
 def fit_machine(
-    terms: list[np.ndarray], labels: np.ndarray, chosen: list[int], steps: int = 250, decay: float = 2e-4
+    terms: list[np.ndarray], labels: np.ndarray, telling: list[int], partners: list[int], steps: int = 250, decay: float = 2e-4
 ) -> FactorizationMachine:
-    """Fit weights and vectors of the chosen terms by Adam on the logistic loss over all rows at once.
+    """Fit weights and vectors by Adam on the logistic loss over all rows at once.
 
-    Without chosen terms the machine gives the smoothed share of label 1 everywhere.
+    Telling terms have a weight and a vector, their partners only a vector: they count in pairs alone.
+    Without terms the machine gives the smoothed share of label 1 everywhere.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = np.log(share / (1 - share))
-    slot = np.full(1 << HASH_BITS, len(chosen), np.int32)
-    slot[chosen] = np.arange(len(chosen))
-    present = np.zeros((len(terms), len(chosen) + 1), np.float32)
-    for i, found in enumerate(terms):
-        present[i, slot[found]] = 1
-    present[:, -1] = 0
+    chosen = [*telling, *partners]
+    none = len(chosen)
+    slot = np.full(1 << HASH_BITS, none, np.int32)
+    slot[chosen] = np.arange(none)
+    weighted = np.arange(none + 1) < len(telling)
+    # The slots of all rows, one after the other; the empty slot ends each row, so that none is empty.
+    column = np.concatenate([np.append(slot[found], none) for found in terms]) if terms else np.zeros(0, np.int64)
+    sizes = np.array([len(found) + 1 for found in terms], np.int64)
+    row, first = np.repeat(np.arange(len(terms)), sizes), np.cumsum(sizes) - sizes
     rng = np.random.default_rng(11)
-    state = [np.array([bias]), np.zeros(len(chosen) + 1), rng.normal(0, 0.02, (len(chosen) + 1, N_FACTORS))]
+    state = [np.array([bias]), np.zeros(none + 1), rng.normal(0, 0.02, (none + 1, N_FACTORS))]
     state[2][-1] = 0
     mean, spread = [np.zeros_like(x) for x in state], [np.zeros_like(x) for x in state]
-    for step in range(1, steps + 1 if len(chosen) else 1):
+    for step in range(1, steps + 1 if none else 1):
         bias_, weights, factors = state
-        sums = present @ factors.astype(np.float32)
-        margin = bias_[0] + present @ weights + ((sums**2).sum(axis=1) - present @ (factors**2).sum(axis=1)) / 2
-        error = ((1 / (1 + np.exp(-np.clip(margin, -50, 50))) - labels) / len(labels)).astype(np.float32)
-        by_term = error @ present
+        sums = np.add.reduceat(factors[column], first)
+        single = np.add.reduceat((weights - (factors**2).sum(axis=1) / 2)[column], first)
+        margin = bias_[0] + single + (sums**2).sum(axis=1) / 2
+        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - labels) / len(labels)
+        by_term = np.bincount(column, error[row], none + 1)
+        together = np.stack([np.bincount(column, (error * own)[row], none + 1) for own in sums.T], axis=1)
         slopes = [
             np.array([error.sum()]),
-            by_term + decay * weights,
-            present.T @ (error[:, None] * sums) - by_term[:, None] * factors + decay * factors,
+            (by_term + decay * weights) * weighted,
+            together - by_term[:, None] * factors + decay * factors,
         ]
+        slopes[2][-1] = 0
         for i, slope in enumerate(slopes):
             mean[i] = 0.9 * mean[i] + 0.1 * slope
             spread[i] = 0.999 * spread[i] + 0.001 * slope**2
@@ -118,12 +142,12 @@ def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
         return pd.Series([hashed_terms(text).astype(np.int32) for text in texts])
 
     found = stored(labelled.select(terms("text").alias("terms"), "label"))
-    share = found.agg(F.avg("label")).first()[0] or 0.0
-    chosen = _telling_terms(found, share) if 0 < share < 1 else []
-    own = F.array_sort(F.array_intersect("terms", F.array(*map(F.lit, chosen)).cast("array<int>")))
+    telling, partners = chosen_terms(found)
+    own = F.array_sort(F.array_intersect("terms", _literal([*telling, *partners])))
     # The order of the rows must not change the sums.
     rows = sorted((row.label, row.terms) for row in found.select("label", own.alias("terms")).collect())
-    return fit_machine([np.array(held, np.int64) for _, held in rows], np.array([label for label, _ in rows], float), chosen)
+    held = [np.array(terms, np.int64) for _, terms in rows]
+    return fit_machine(held, np.array([label for label, _ in rows], float), telling, partners)
 
 
 def score_toxicity(

@@ -32,7 +32,10 @@ FEATURES = [
     "https",
     "suffix_rate",
     "domain_rate",
+    "segment_rate",
 ]
+# Parts of an address whose share of blocked addresses is a feature, and folds for computing these shares.
+RATED, FOLDS = ("suffix", "domain", "segment"), 5
 
 
 def host_of(url: Column) -> Column:
@@ -85,15 +88,22 @@ def lexical_features(pages: DataFrame) -> DataFrame:
             "https": F.col("url").startswith("https").cast("int"),
             "suffix": F.substring_index("host", ".", -1),
             "domain": F.substring_index("host", ".", -2),
+            "segment": F.split_part("path", F.lit("/"), F.lit(2)),
         }
     )
 
 
 def _rates(labelled: DataFrame, column: str) -> DataFrame:
-    """Share of blocked addresses under each host ending, drawn towards a half where there are few."""
-    return stored(
-        labelled.groupBy(column).agg(((F.sum("blocked") + 1) / (F.count("*") + 2)).alias(f"{column}_rate"))
-    )
+    """Share of blocked addresses with each value of a column, drawn towards a half where there are few.
+
+    ``fold`` null holds the share over all addresses. Any other fold holds the share over the addresses of
+    the other folds, so that no training address is described by its own decision.
+    """
+    counts = labelled.groupBy(column, "fold").agg(F.sum("blocked").alias("blocked"), F.count("*").alias("n"))
+    total = counts.groupBy(column).agg(F.sum("blocked").alias("all_blocked"), F.sum("n").alias("all_n"))
+    by_fold = counts.join(total, column).select(column, "fold", (F.col("all_blocked") - F.col("blocked")).alias("blocked"), (F.col("all_n") - F.col("n")).alias("n"))
+    whole = total.select(column, F.lit(None).cast("int").alias("fold"), F.col("all_blocked").alias("blocked"), F.col("all_n").alias("n"))
+    return stored(by_fold.unionByName(whole).select(column, "fold", ((F.col("blocked") + 1) / (F.col("n") + 2)).alias(f"{column}_rate")))
 
 
 def judge_urls(
@@ -117,20 +127,23 @@ def judge_urls(
     names = judged.select(F.col("_url").alias("url"), F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule").alias("rule"))
     features = lexical_features(names.distinct())
     labelled = features.where("rule is not null").withColumn("blocked", blocked_by.cast("double"))
-    suffixes, domains = _rates(labelled, "suffix"), _rates(labelled, "domain")
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("url", F.lit(1)), F.lit(FOLDS)).cast("int"))
+    rates = {column: _rates(labelled, column) for column in RATED}
 
-    def described(rows: DataFrame) -> DataFrame:
-        rated = rows.join(suffixes, "suffix", "left").join(domains, "domain", "left").fillna(0.5, ["suffix_rate", "domain_rate"])
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rated)
+    def described(rows: DataFrame, by_fold: bool) -> DataFrame:
+        for column, rate in rates.items():
+            rate = rate.where("fold is not null") if by_fold else rate.where("fold is null").drop("fold")
+            rows = rows.join(rate, [column, "fold"] if by_fold else column, "left").fillna(0.5, [f"{column}_rate"])
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
     sample = labelled.orderBy(F.xxhash64("url"), "url").limit(max_training_rows)
-    training = cut(described(sample).select("features", "blocked").coalesce(2))
+    training = cut(described(sample, True).select("features", "blocked").coalesce(2))
     decisions = {row.blocked for row in training.select("blocked").distinct().collect()}
     if len(decisions) == 2:
         model: GBTClassificationModel = GBTClassifier(
             labelCol="blocked", maxIter=20, maxDepth=4, stepSize=0.2, seed=7, maxBins=64
         ).fit(training)
-        unruled = described(features.where("rule is null"))
+        unruled = described(features.where("rule is null"), False)
         scores = model.transform(unruled).select("url", vector_to_array("probability")[1].alias("block_score"))
     else:
         constant = 1.0 if decisions == {1.0} else 0.0
