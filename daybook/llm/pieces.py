@@ -15,10 +15,11 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ LONG = 512  # characters; longer words are cut, so that the work and memory for
 WORD = re.compile(f"{SPACE}{{0,{LONG}}}[^{SPACE}\n]{{1,{LONG}}}|{SPACE}{{1,{LONG}}}|\n")  # no sampled piece reaches across the ends of these
 MODEL_FILE = "piece_bpe_32k.model"
 # A task forgets the lattices it has built when they have this many edges, and takes so many characters at a time.
-KNOWN_EDGES, BLOCK_CHARS = 2_000_000, 500_000
+KNOWN_EDGES, BLOCK_CHARS = 1_500_000, 500_000
 BASE = 0x9E3779B97F4A7C15  # of the polynomial hashes that find pieces inside words
 TOP = np.uint64(44)  # a shift that leaves the top 20 bits of a hash
 
@@ -240,18 +241,20 @@ def encode(text: Column, key: Column, model: PieceModel) -> Column:
     alike; rows with a null key share one seed. Bytes that aren't valid UTF-8 are kept.
     """
 
-    @F.pandas_udf("array<int>")
-    def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         lattices = Lattices(model)
         for texts, seeds in batches:
-            found: list[np.ndarray | None] = []
-            block = np.array([len(text or b"") for text in texts], np.int64).cumsum() // BLOCK_CHARS
-            seeds = seeds.to_numpy(np.int64).view(np.uint64)
-            for number in np.unique(block):
-                own = np.flatnonzero(block == number)
-                found += lattices.sample([model.prepared(texts.iloc[i]) for i in own], seeds[own])
-            yield pd.Series([None if text is None else ids for text, ids in zip(texts, found, strict=True)], dtype=object)
-
+            seeds = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
+            # A batch is taken and given back in blocks, so that only one of them is held in any other form.
+            size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
+            edges = np.append(np.unique(size // BLOCK_CHARS, return_index=True)[1], len(texts))
+            for begin, end in pairwise(edges.tolist()):
+                own = texts.slice(begin, end - begin)
+                found = lattices.sample([model.prepared(text or b"") for text in own.to_pylist()], seeds[begin:end])
+                offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32(), mask=np.append(own.is_null().to_numpy(zero_copy_only=False), False))
+                yield pa.ListArray.from_arrays(offsets, np.concatenate(found))
+
+    pieces = F.arrow_udf(pieces, "array<int>")
     return pieces(text.cast("binary"), F.xxhash64(key))
 
 
