@@ -30,7 +30,7 @@ LONG = 512  # characters; longer words are cut, so that the work and memory for
 WORD = re.compile(f"{SPACE}{{0,{LONG}}}[^{SPACE}\n]{{1,{LONG}}}|{SPACE}{{1,{LONG}}}|\n")  # no sampled piece reaches across the ends of these
 MODEL_FILE = "piece_bpe_32k.model"
 # A task forgets the lattices it has built when they have this many edges, and takes so many characters at a time.
-KNOWN_EDGES, BLOCK_CHARS = 1_500_000, 500_000
+KNOWN_EDGES, BLOCK_CHARS = 5_000_000, 1_000_000
 BASE = 0x9E3779B97F4A7C15  # of the polynomial hashes that find pieces inside words
 TOP = np.uint64(44)  # a shift that leaves the top 20 bits of a hash
 
