@@ -3,34 +3,31 @@
 Lines meet when a band of their MinHash signatures agrees. In each band a line is first
 compared with two representatives of those that share it, so a large group of copies costs a
 few comparisons per line instead of all pairs. Lines that are then still in different groups are
-compared with each other, in blocks of bounded size. Links are kept at an exact Jaccard
-similarity of character shingles, and one line of every connected group stays.
-Signatures and similarities are computed with numpy; Spark groups and joins the lines.
+joined on their rarest shingles: two similar lines always share one of them. Links are kept at an
+exact Jaccard similarity of character shingles, and one line of every connected group stays.
+Everything is made of Spark's own expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.common import broadcast_if_small, read_table, stored
 from daybook.llm.components import connected_components
-from daybook.llm.embedding_join import forest
 
-SHINGLE = 8  # bytes of UTF-8, so that a shingle is one 64-bit number
-# Two lines of similarity 0.8 agree in a band with a probability of 0.993, of 0.9 with 0.9999.
-BANDS, BAND_VALUES = 7, 3
-# Shingles that are hashed at a time.
-BLOCK = 1 << 17
-# Bytes of lines on either side of one comparison of many lines with many, and what a line counts besides its text.
-SIDE_BYTES, LINE_BYTES = 1 << 18, 64
-# Columns of shingles that are multiplied at a time.
-COLUMNS = 4096
+SHINGLE = 8  # bytes of UTF-8
+# The values of a signature are the edges of a cube and its bands the corners, where three edges meet. So each value
+# serves two bands, and two bands share one value at most. Two lines of similarity 0.8 agree in a band with a
+# probability of 0.98, of 0.9 with 0.999.
+CORNERS = range(8)
+EDGES = [(corner, corner | axis) for axis in (1, 2, 4) for corner in CORNERS if not corner & axis]
+# Shingles that one row brings to the aggregate of the signatures.
+STRIDE = 8
+# Counters for the frequency of shingles; shingles that share one count as equally rare.
+COUNTERS = 1 << 20
+# Keeps rounding from shortening a bound.
+SLACK = 1e-6
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -39,136 +36,81 @@ def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     return split.withColumn("line", F.trim("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
 
 
-def _shingles(raw: np.ndarray) -> np.ndarray:
-    """The shingle that starts at each byte, as a number; there must be at least one."""
-    found = np.empty(len(raw) - SHINGLE + 1, np.uint64)
-    for shift in range(min(SHINGLE, len(found))):
-        own = found[shift::SHINGLE]
-        own[:] = np.frombuffer(raw, "<u8", len(own), shift)
-    return found
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def line_bands(lines: pa.Array) -> pa.Array:
-    """The buckets of each line, one a band; none for a line shorter than a shingle, which is similar to no other."""
-    lines = lines.cast(pa.large_binary())
-    ends = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
-    raw = np.frombuffer(lines.buffers()[2], np.uint8)
-    draws = np.random.default_rng(42).integers(0, 1 << 63, BANDS * BAND_VALUES, np.uint64)
-    least = np.full((len(draws), len(lines)), np.iinfo(np.uint64).max, np.uint64)
-    last = ends[-1] - SHINGLE + 1
-    for start in range(ends[0], last, BLOCK):
-        stop = min(start + BLOCK, last)
-        hashes = np.append(_mixed(_shingles(raw[start : stop + SHINGLE - 1])), np.uint64(0))
-        near = np.arange(np.searchsorted(ends, start, "right") - 1, np.searchsorted(ends, stop))
-        spans = np.stack([np.maximum(ends[near], start), np.minimum(ends[near + 1] - SHINGLE + 1, stop)], axis=1) - start
-        held = spans[:, 0] < spans[:, 1]
-        near, spans = near[held], spans[held].ravel()
-        if len(near):
-            for own, draw in zip(least, draws, strict=True):
-                own[near] = np.minimum(own[near], np.minimum.reduceat(hashes ^ draw, spans)[::2])
-    buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
-    for values in least.reshape(BANDS, BAND_VALUES, -1).swapaxes(0, 1):
-        buckets = _mixed(buckets ^ values)
-    whole = np.diff(ends) >= SHINGLE
-    offsets = np.concatenate([[0], np.cumsum(whole * BANDS)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, buckets.T[whole].ravel().view(np.int64))
-
-
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of common shingles of two lines, each at least a shingle long."""
-    found = np.empty(len(left))
-    for i, pair in enumerate(zip(left, right, strict=True)):
-        a, b = (np.unique(_shingles(np.frombuffer(line.as_buffer(), np.uint8))) for line in pair)
-        both = np.sort(np.concatenate([a, b]), kind="stable")
-        common = np.count_nonzero(both[1:] == both[:-1])
-        found[i] = common / (len(both) - common)
-    return pa.array(found)
-
-
-def similar_lines(left: list[np.ndarray], right: list[np.ndarray], min_similarity: float) -> np.ndarray:
-    """Which sets of shingles on the left have at least this Jaccard similarity to which on the right."""
-    sets = [*left, *right]
-    sizes = np.array([len(held) for held in sets])
-    values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, rows = values[order], rows[order]
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    spans = np.diff(starts, append=len(rows))
-    # Shingles that the same lines hold, such as those of a common phrase, are one column that counts more.
-    draws = np.random.default_rng(43).integers(0, 1 << 63, len(sets), np.uint64)
-    _, first, weights = np.unique(np.add.reduceat(draws[rows], starts), return_index=True, return_counts=True)
-    shared = spans[first] > 1
-    first, weights = first[shared], weights[shared]
-    kind = np.float32 if sizes.max() < 1 << 24 else np.float64  # both hold such counts exactly
-    common = np.zeros((len(left), len(right)), kind)
-    for start in range(0, len(first), COLUMNS):
-        own = first[start : start + COLUMNS]
-        column = np.repeat(np.arange(len(own)), spans[own])
-        at = np.arange(len(column)) + np.repeat(starts[own] - np.cumsum(spans[own]) + spans[own], spans[own])
-        held = np.zeros((len(sets), len(own)), kind)
-        held[rows[at], column] = 1
-        common += (held[: len(left)] * weights[start : start + COLUMNS].astype(kind)) @ held[len(left) :].T
-    common = common.astype(float)
-    return common / (sizes[: len(left), None] + sizes[None, len(left) :] - common) >= min_similarity
-
-
-def _compare(min_similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"src": [], "dst": []}).astype("int64")]
-        for own in block.groupby("bucket").indices.values():
-            home = block.home.to_numpy()[own]
-            if home.any() and not home.all():
-                sides = own[home], own[~home]
-                left, right = ([np.unique(_shingles(np.frombuffer(block.line.iat[i], np.uint8))) for i in side] for side in sides)
-                ids = (block.id.to_numpy()[side] for side in sides)
-                found.append(forest(similar_lines(left, right, min_similarity), *ids))
-        return pd.concat(found)
-
-    return compare
-
-
-def _late_links(members: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Edges ``src``, ``dst`` that connect similar lines of a bucket which are in different groups so far.
-
-    The lines outside a bucket's largest group are compared with all of the bucket. Small
-    buckets are packed together, and large ones are cut into blocks.
+def _shingle(line: Column | str, at: Column | str) -> Column:
+    """Hash of the shingle of a line (as bytes) that starts at this byte, counted from 1."""
+    return F.xxhash64(F.substring(line, at, F.lit(SHINGLE)))
+
+
+def _shingles(line: Column | str) -> Column:
+    """Hashes of all shingles of a line that is at least a shingle long, with repeats."""
+    return F.transform(F.sequence(F.lit(1), F.length(line) - (SHINGLE - 1)), lambda at: _shingle(line, at))
+
+
+def line_bands(lines: DataFrame) -> DataFrame:
+    """The ``bands`` of every distinct ``id`` of ``lines``, from its ``line``.
+
+    Lines shorter than a shingle are similar to no other and have no row.
     """
-    known = groups.select(F.col("node").alias("id"), "component")
-    placed = stored(
-        members.join(texts.select("id", (F.length("line") + LINE_BYTES).alias("size")), "id")
-        .join(known, "id", "left")
-        .select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
-    )
-    parts = placed.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
-    buckets = stored(
-        parts.groupBy("bucket")
-        .agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"))
-        .where("size > main.size")
-        .select(
-            "bucket",
-            "size",
-            F.col("main.component").alias("main"),
-            F.ceil((F.col("size") - F.col("main.size")) / SIDE_BYTES).alias("home_blocks"),
-            F.ceil(F.col("size") / SIDE_BYTES).alias("near_blocks"),
-        )
-    )
-    count, small = buckets.agg(F.count("*"), F.sum(F.when(F.col("near_blocks") == 1, F.col("size")))).first()
-    pack = F.when(F.col("near_blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(1 + (small or 0) // SIDE_BYTES))).otherwise(F.col("bucket"))
-    split = placed.join(broadcast_if_small(buckets, 40 * count), "bucket").withColumn("pack", pack)
+    raw = lines.select("id", F.col("line").cast("binary").alias("raw")).where(F.length("raw") >= SHINGLE)
+    last = F.length("raw") - (SHINGLE - 1)
+    starts = raw.select("id", "raw", F.explode(F.sequence(F.lit(1), last, F.lit(STRIDE))).alias("start"))
+    # Behind the end of a line, its last shingle is taken again.
+    hashed = starts.select("id", *(_shingle("raw", F.least(F.col("start") + i, last)).alias(f"h{i}") for i in range(STRIDE)))
+    values = []
+    for i in range(len(EDGES)):
+        # Masks that differ in many bits order the hashes in unrelated ways.
+        mask = F.xxhash64(F.lit(i))
+        values.append(F.min(F.least(*(F.col(f"h{j}").bitwiseXOR(mask) for j in range(STRIDE)))).alias(f"v{i}"))
+    signed = hashed.groupBy("id").agg(*values)
+    bands = [F.xxhash64(F.lit(corner), *(f"v{i}" for i, edge in enumerate(EDGES) if corner in edge)) for corner in CORNERS]
+    return signed.select("id", F.array(*bands).alias("bands"))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows ``src``, ``dst`` of ``pairs`` whose lines have at least this Jaccard similarity of shingles.
+
+    ``texts`` holds the ``id``, ``line`` (as bytes) and number of distinct shingles ``n`` of every line.
+    """
+    left, right = (texts.select(F.col("id").alias(end), F.col("line").alias(f"{end}_line"), F.col("n").alias(f"{end}_n")) for end in ("src", "dst"))
+    common = F.size(F.array_intersect(_shingles("src_line"), _shingles("dst_line")))
+    near = F.least("src_n", "dst_n") >= F.greatest("src_n", "dst_n") * min_similarity - SLACK
+    similar = common / (F.col("src_n") + F.col("dst_n") - common) >= min_similarity
+    return pairs.join(left, "src").join(right, "dst").where(F.when(near, similar)).select("src", "dst")
 
-    def side(rows: DataFrame, home: bool, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
-        """Every row in one block of its own side, for all blocks of the other side."""
-        block = F.pmod(F.xxhash64("id"), F.col(own[0])).alias(own[1])
-        return rows.select("pack", "bucket", "id", F.lit(home).alias("home"), block, F.explode(F.sequence(F.lit(0), F.col(other[0]) - 1)).alias(other[1]))
 
-    home, near = ("home_blocks", "i"), ("near_blocks", "j")
-    sides = side(split.where("component <> main"), True, home, near).unionByName(side(split, False, near, home))
-    return stored(sides.join(texts, "id").groupBy("pack", "i", "j").applyInPandas(_compare(min_similarity), "src long, dst long"))
+def _late_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``src``, ``dst`` that hold all similar lines of a bucket which are in different groups so far.
+
+    The lines outside a bucket's largest group look for partners among the lines of all such buckets.
+    Shingles are ordered from rare to frequent. Two similar lines share one of the first few,
+    and from there on enough shingles must follow in both.
+    """
+    known = groups.select(F.col("node").alias("id"), "component")
+    placed = stored(members.join(known, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    split = placed.join(buckets.select("bucket", F.col("main.component").alias("main")), "bucket")
+    late = split.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("home"))
+
+    starts = late.join(texts, "id").select("id", "component", "home", "n", "line", F.explode(F.sequence(F.lit(1), F.length("line") - (SHINGLE - 1))).alias("at"))
+    shingles = stored(starts.select("id", "component", "home", "n", _shingle("line", "at").alias("shingle")).distinct())
+    counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
+    counts = shingles.groupBy(counter).agg(F.count("*").alias("frequency"))
+    rare_first = Window.partitionBy("id").orderBy("frequency", "shingle")
+    ranked = shingles.withColumn("counter", counter).join(F.broadcast(counts), "counter").withColumn("rank", F.row_number().over(rare_first))
+    first = stored(ranked.where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * min_similarity - SLACK) + 1).drop("counter", "frequency"))
+
+    a, b = first.where("home").alias("a"), first.alias("b")
+    size = F.col("a.n") + F.col("b.n")
+    follow = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank")) + 1
+    met = a.join(
+        b,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * min_similarity - SLACK)
+        & (follow >= size * (min_similarity / (1 + min_similarity)) - SLACK),
+    )
+    return met.select(F.greatest("a.id", "b.id").alias("src"), F.least("a.id", "b.id").alias("dst")).distinct()
 
 
 def line_groups(bands: DataFrame, lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -176,7 +118,7 @@ def line_groups(bands: DataFrame, lines: DataFrame, min_similarity: float = 0.8)
 
     ``bands`` holds the ``id`` and ``bands`` of every line, ``lines`` its ``id`` and ``line``.
     """
-    members = bands.groupBy("id").agg(F.first("bands").alias("bands")).select("id", F.explode("bands").alias("bucket"))
+    members = bands.select("id", F.explode("bands").alias("bucket"))
     # Every bucket orders the lines in its own way, so a line meets other representatives in each band.
     drawn = F.col("id").bitwiseXOR(F.col("bucket"))
     ends = members.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"), F.count("*").alias("n")).where("n > 1")
@@ -185,18 +127,12 @@ def line_groups(bands: DataFrame, lines: DataFrame, min_similarity: float = 0.8)
     met = shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
     pairs = stored(met.select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")).distinct())
     wanted = stored(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
-    texts = stored(
-        lines.select("id", F.col("line").cast("binary").alias("line"))
-        .join(broadcast_if_small(wanted, 16 * wanted.count()), "id")
-        .groupBy("id")
-        .agg(F.first("line").alias("line"))
-    )
-    left, right = (texts.select(F.col("id").alias(end), F.col("line").alias(f"{end}_line")) for end in ("src", "dst"))
-    similarity = F.arrow_udf(jaccard, "double")
-    similar = pairs.join(left, "src").join(right, "dst").where(similarity("src_line", "dst_line") >= min_similarity)
-    groups = connected_components(similar.select("src", "dst"))
+    found = lines.select("id", F.col("line").cast("binary").alias("line")).join(broadcast_if_small(wanted, 16 * wanted.count()), "id").distinct()
+    texts = stored(found.withColumn("n", F.size(F.array_distinct(_shingles("line")))))
+    groups = connected_components(similar_pairs(pairs, texts, min_similarity))
     # With three lines or fewer, all have met.
-    late = _late_links(shared.where("n > 3 and id <> low and id <> high").select("bucket", "id"), groups, texts, min_similarity)
+    members = shared.where("n > 3 and id <> low and id <> high").select("bucket", "id")
+    late = stored(similar_pairs(_late_pairs(members, groups, texts, min_similarity), texts, min_similarity))
     if late.isEmpty():
         return groups
     return connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(late))
@@ -212,10 +148,9 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     text stays null and has no lines. Rows equal in key and text are treated as one document and come out alike.
     """
     lines = _lines(documents, key, text)
-    bands = F.arrow_udf(line_bands, "array<long>")
-    places = stored(lines.select("key", "print", "at", "id", bands(F.col("line").cast("binary")).alias("bands")))
-    groups = line_groups(places.select("id", "bands"), lines, min_similarity)
-    named = places.drop("bands").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    places = stored(lines.select("key", "print", "at", "id"))
+    groups = line_groups(stored(line_bands(lines)), lines, min_similarity)
+    named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.coalesce("component", "id").alias("group"), F.struct(F.col("key").isNull().alias("last"), "key", "print", "at").alias("place")
     )
     kept = named.groupBy("group").agg(F.min("place").alias("kept"), F.max("place").alias("other")).where("kept <> other")

@@ -2,11 +2,10 @@
 
 import random
 
-import pyarrow as pa
 import pytest
 
 from daybook.llm import line_dedup
-from daybook.llm.line_dedup import BANDS, SHINGLE, drop_repeated_lines, jaccard, line_bands
+from daybook.llm.line_dedup import CORNERS, SHINGLE, drop_repeated_lines, line_bands, similar_pairs
 from tests.llm.test_components import union_find
 
 
@@ -61,9 +60,9 @@ def test_matches_comparison_of_all_lines(spark):
     assert found == expected(rows)
 
 
-@pytest.mark.parametrize("side_bytes", [1 << 18, 10_000])
-def test_near_copies_among_many_lines_of_one_template(spark, monkeypatch, side_bytes):
-    monkeypatch.setattr(line_dedup, "SIDE_BYTES", side_bytes)
+@pytest.mark.parametrize("counters", [1 << 20, 7])
+def test_near_copies_among_many_lines_of_one_template(spark, monkeypatch, counters):
+    monkeypatch.setattr(line_dedup, "COUNTERS", counters)
     rng = random.Random(8)
 
     def word():
@@ -87,22 +86,28 @@ def test_repeated_rows_come_out_alike_and_empty_table(spark):
     assert drop_repeated_lines(table.limit(0), "id", "body").count() == 0
 
 
-def test_long_lines_and_sliced_batches_get_the_same_buckets():
+def test_bands_depend_on_the_set_of_shingles_alone(spark):
     rng = random.Random(5)
-    lines = ["".join(rng.choices("abcdefgh ", k=size)).encode() for size in (3, 8, 300_000, 9, 7, 40, 131_080, 8)]
-    whole = line_bands(pa.array(lines)).to_pylist()
-    assert [len(found) for found in whole] == [BANDS if len(line) >= SHINGLE else 0 for line in lines]
-    assert whole == [line_bands(pa.array([line])).to_pylist()[0] for line in lines]
-    assert line_bands(pa.array(lines)[2:5]).to_pylist() == whole[2:5]
-
-
-def test_most_similar_lines_share_a_bucket():
+    lines = ["".join(rng.choices("abcdefgh ", k=size)) for size in (3, 8, 300_000, 9, 7, 40, 131_080, 15, 16, 17)]
+    # The second of each pair holds the same shingles as the first, some of them more often.
+    lines += ["abcdefgh" * 2, "abcdefgh" * 5, "a" * 8, "a" * 100]
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    found = {row.id: row.bands for row in line_bands(table.unionByName(table).repartition(3)).collect()}
+    assert set(found) == {i for i, line in enumerate(lines) if len(line) >= SHINGLE}
+    assert {len(bands) for bands in found.values()} == {len(CORNERS)}
+    assert found[10] == found[11] and found[12] == found[13]
+    assert len({tuple(bands) for bands in found.values()}) == len(found) - 2
+
+
+def test_most_similar_lines_share_a_bucket(spark):
     rng = random.Random(6)
-    met = 0
+    lines = []
     for _ in range(300):
         words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(40)]
         other = [*words[:35], *("".join(rng.choices("abcdefghij", k=6)) for _ in range(3)), *words[38:]]
-        left, right = (pa.array([" ".join(line).encode()]) for line in (words, other))
-        assert jaccard(left, right)[0].as_py() >= 0.8
-        met += bool(set(line_bands(left)[0].as_py()) & set(line_bands(right)[0].as_py()))
-    assert met >= 290
+        lines += [" ".join(words), " ".join(other)]
+    table = spark.createDataFrame([(i, line, len(shingles(line))) for i, line in enumerate(lines)], "id long, line string, n int")
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 600, 2)], "src long, dst long")
+    assert similar_pairs(pairs, table.withColumn("line", table.line.cast("binary")), 0.8).count() == 300
+    bands = {row.id: set(row.bands) for row in line_bands(table).collect()}
+    assert sum(bool(bands[i] & bands[i + 1]) for i in range(0, 600, 2)) >= 290
