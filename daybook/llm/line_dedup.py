@@ -10,6 +10,8 @@ Everything is made of Spark's own expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ CORNERS = range(8)
 EDGES = [(corner, corner | axis) for axis in (1, 2, 4) for corner in CORNERS if not corner & axis]
 # Shingles that one row brings to the aggregate of the signatures.
 STRIDE = 8
+# 64-bit words of a line's sketch, in which each shingle sets one bit.
+WORDS = 8
 # Counters for the frequency of shingles; shingles that share one count as equally rare.
 COUNTERS = 1 << 20
 # Keeps rounding from shortening a bound.
@@ -46,8 +50,13 @@ def _shingles(line: Column | str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(line) - (SHINGLE - 1)), lambda at: _shingle(line, at))
 
 
+def _bit(value: str) -> Column:
+    """A number with one bit set, chosen by the last six bits of another."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col(value).bitwiseAND(63).cast("int"))
+
+
 def line_bands(lines: DataFrame) -> DataFrame:
-    """The ``bands`` of every distinct ``id`` of ``lines``, from its ``line``.
+    """The ``bands``, the ``sketch`` and the ``size`` in bytes of every distinct ``id`` of ``lines``, from its ``line``.
 
     Lines shorter than a shingle are similar to no other and have no row.
     """
@@ -55,30 +64,42 @@ def line_bands(lines: DataFrame) -> DataFrame:
     last = F.length("raw") - (SHINGLE - 1)
     starts = raw.select("id", "raw", F.explode(F.sequence(F.lit(1), last, F.lit(STRIDE))).alias("start"))
     # Behind the end of a line, its last shingle is taken again.
-    hashed = starts.select("id", *(_shingle("raw", F.least(F.col("start") + i, last)).alias(f"h{i}") for i in range(STRIDE)))
+    hashed = starts.select("id", F.length("raw").alias("size"), *(_shingle("raw", F.least(F.col("start") + i, last)).alias(f"h{i}") for i in range(STRIDE)))
     values = []
     for i in range(len(EDGES)):
         # Masks that differ in many bits order the hashes in unrelated ways.
         mask = F.xxhash64(F.lit(i))
         values.append(F.min(F.least(*(F.col(f"h{j}").bitwiseXOR(mask) for j in range(STRIDE)))).alias(f"v{i}"))
+    for word in range(WORDS):
+        set_bits = (F.when(F.col(f"h{j}").bitwiseAND(64 * (WORDS - 1)) == 64 * word, _bit(f"h{j}")).otherwise(0) for j in range(STRIDE))
+        values.append(F.bit_or(reduce(Column.bitwiseOR, set_bits)).alias(f"w{word}"))
+    values.append(F.max("size").alias("size"))
     signed = hashed.groupBy("id").agg(*values)
     bands = [F.xxhash64(F.lit(corner), *(f"v{i}" for i, edge in enumerate(EDGES) if corner in edge)) for corner in CORNERS]
-    return signed.select("id", F.array(*bands).alias("bands"))
+    return signed.select("id", "size", F.array(*bands).alias("bands"), F.struct(*(f"w{word}" for word in range(WORDS))).alias("sketch"))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sketches: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The rows ``src``, ``dst`` of ``pairs`` whose lines have at least this Jaccard similarity of shingles.
 
-    ``texts`` holds the ``id``, ``line`` (as bytes) and number of distinct shingles ``n`` of every line.
+    ``sketches`` holds the ``id``, ``sketch`` and ``size`` in bytes of every line, ``lines`` its ``id`` and ``line``.
+    Every bit in which two sketches differ stands for a shingle that only one of the lines has. Texts are
+    fetched and compared only for pairs with few enough of them.
     """
-    left, right = (texts.select(F.col("id").alias(end), F.col("line").alias(f"{end}_line"), F.col("n").alias(f"{end}_n")) for end in ("src", "dst"))
-    common = F.size(F.array_intersect(_shingles("src_line"), _shingles("dst_line")))
-    near = F.least("src_n", "dst_n") >= F.greatest("src_n", "dst_n") * min_similarity - SLACK
-    similar = common / (F.col("src_n") + F.col("dst_n") - common) >= min_similarity
-    return pairs.join(left, "src").join(right, "dst").where(F.when(near, similar)).select("src", "dst")
-
-
-def _late_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    left, right = (sketches.select(F.col("id").alias(end), F.col("sketch").alias(f"{end}_sketch"), F.col("size").alias(f"{end}_size")) for end in ("src", "dst"))
+    unlike = sum(F.bit_count(F.col(f"src_sketch.w{word}").bitwiseXOR(F.col(f"dst_sketch.w{word}"))) for word in range(WORDS))
+    allowed = (F.col("src_size") + F.col("dst_size")) * ((1 - min_similarity) / (1 + min_similarity)) + SLACK
+    near = stored(pairs.join(left, "src").join(right, "dst").where(unlike <= allowed).select("src", "dst"))
+    wanted = stored(near.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
+    texts = stored(lines.select("id", F.col("line").cast("binary").alias("line")).join(broadcast_if_small(wanted, 16 * wanted.count()), "id").distinct())
+    left, right = (texts.select(F.col("id").alias(end), F.col("line").alias(f"{end}_line")) for end in ("src", "dst"))
+    sets = _shingles("src_line"), _shingles("dst_line")
+    similarity = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
+    # Written before it is filtered, so that each set is built once.
+    return stored(near.join(left, "src").join(right, "dst").select("src", "dst", similarity.alias("similarity"))).where(F.col("similarity") >= min_similarity).select("src", "dst")
+
+
+def _late_pairs(members: DataFrame, groups: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs ``src``, ``dst`` that hold all similar lines of a bucket which are in different groups so far.
 
     The lines outside a bucket's largest group look for partners among the lines of all such buckets.
@@ -90,15 +111,21 @@ def _late_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, min_sim
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
     split = placed.join(buckets.select("bucket", F.col("main.component").alias("main")), "bucket")
-    late = split.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("home"))
+    late = stored(split.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("home")))
+    texts = lines.select("id", F.col("line").cast("binary").alias("line")).join(broadcast_if_small(late.select("id"), 16 * late.count()), "id")
+    texts = stored(texts.distinct())
 
-    starts = late.join(texts, "id").select("id", "component", "home", "n", "line", F.explode(F.sequence(F.lit(1), F.length("line") - (SHINGLE - 1))).alias("at"))
-    shingles = stored(starts.select("id", "component", "home", "n", _shingle("line", "at").alias("shingle")).distinct())
     counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
-    counts = shingles.groupBy(counter).agg(F.count("*").alias("frequency"))
-    rare_first = Window.partitionBy("id").orderBy("frequency", "shingle")
-    ranked = shingles.withColumn("counter", counter).join(F.broadcast(counts), "counter").withColumn("rank", F.row_number().over(rare_first))
-    first = stored(ranked.where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * min_similarity - SLACK) + 1).drop("counter", "frequency"))
+    starts = texts.select("line", F.explode(F.sequence(F.lit(1), F.length("line") - (SHINGLE - 1))).alias("at"))
+    counts = starts.select(_shingle("line", "at").alias("shingle")).groupBy(counter).agg(F.count("*").alias("frequency"))
+    shingles = texts.select("id", F.explode(F.array_distinct(_shingles("line"))).alias("shingle")).withColumn("counter", counter)
+    own = Window.partitionBy("id")
+    ranked = (
+        shingles.join(F.broadcast(counts), "counter")
+        .select("id", "shingle", F.row_number().over(own.orderBy("frequency", "shingle")).alias("rank"), F.count("*").over(own).alias("n"))
+        .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * min_similarity - SLACK) + 1)
+    )
+    first = stored(ranked.join(late, "id"))
 
     a, b = first.where("home").alias("a"), first.alias("b")
     size = F.col("a.n") + F.col("b.n")
@@ -116,7 +143,7 @@ def _late_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, min_sim
 def line_groups(bands: DataFrame, lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Groups of similar lines: ``node`` and ``component``, both line ids, for every line with a similar one.
 
-    ``bands`` holds the ``id`` and ``bands`` of every line, ``lines`` its ``id`` and ``line``.
+    ``bands`` holds what ``line_bands`` returns, ``lines`` its ``id`` and ``line``.
     """
     members = bands.select("id", F.explode("bands").alias("bucket"))
     # Every bucket orders the lines in its own way, so a line meets other representatives in each band.
@@ -126,13 +153,11 @@ def line_groups(bands: DataFrame, lines: DataFrame, min_similarity: float = 0.8)
     shared = stored(members.join(ends, "bucket").select("bucket", "id", low, high, "n"))
     met = shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
     pairs = stored(met.select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")).distinct())
-    wanted = stored(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
-    found = lines.select("id", F.col("line").cast("binary").alias("line")).join(broadcast_if_small(wanted, 16 * wanted.count()), "id").distinct()
-    texts = stored(found.withColumn("n", F.size(F.array_distinct(_shingles("line")))))
-    groups = connected_components(similar_pairs(pairs, texts, min_similarity))
+    sketches = bands.select("id", "sketch", "size")
+    groups = connected_components(similar_pairs(pairs, sketches, lines, min_similarity))
     # With three lines or fewer, all have met.
     members = shared.where("n > 3 and id <> low and id <> high").select("bucket", "id")
-    late = stored(similar_pairs(_late_pairs(members, groups, texts, min_similarity), texts, min_similarity))
+    late = similar_pairs(_late_pairs(members, groups, lines, min_similarity), sketches, lines, min_similarity)
     if late.isEmpty():
         return groups
     return connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(late))

@@ -106,8 +106,9 @@ def test_most_similar_lines_share_a_bucket(spark):
         words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(40)]
         other = [*words[:35], *("".join(rng.choices("abcdefghij", k=6)) for _ in range(3)), *words[38:]]
         lines += [" ".join(words), " ".join(other)]
-    table = spark.createDataFrame([(i, line, len(shingles(line))) for i, line in enumerate(lines)], "id long, line string, n int")
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
     pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 600, 2)], "src long, dst long")
-    assert similar_pairs(pairs, table.withColumn("line", table.line.cast("binary")), 0.8).count() == 300
-    bands = {row.id: set(row.bands) for row in line_bands(table).collect()}
+    signed = line_bands(table)
+    assert similar_pairs(pairs, signed, table, 0.8).count() == 300
+    bands = {row.id: set(row.bands) for row in signed.collect()}
     assert sum(bool(bands[i] & bands[i + 1]) for i in range(0, 600, 2)) >= 290
