@@ -7,6 +7,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.plans import jobs, maintenance
 from daybook.plans.store import SnapshotStore
@@ -191,7 +192,7 @@ def test_changes_do_not_depend_on_batches_or_restarts(spark, scratch):
         key=lambda row: row[:3],
     )
     fields = f"{scratch}/listing"
-    schema = BINARY_FILE_SCHEMA.add("listing", "string") if "listing" not in BINARY_FILE_SCHEMA.names else BINARY_FILE_SCHEMA
+    schema = StructType([*BINARY_FILE_SCHEMA, StructField("listing", StringType())])
     items = spark.read.parquet(f"{folder}/timeline_item.parquet")
     for number, (begin, end) in enumerate([(0, 7), (7, 8), (8, 60), (60, len(rows))]):
         part = [(path, time, length, content, name) for time, path, name, length, content in rows[begin:end]]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from daybook.operators.documents import normalize_documents, validate_exports
-from daybook.sources.exports import decode_exports, scan_exports
+from daybook.sources.exports import BLOCK_CHARS, decode_exports, decoded_blocks, scan_exports
 from tests.exports_builder import daily, doc, gz, item, listing, place
 
 
@@ -32,6 +33,16 @@ def test_decode_stages(spark):
     assert errors == {"a": None, "b": "gzip", "c": "utf8", "d": "json", "e": "json"}
 
 
+def test_decoding_holds_one_block_of_texts():
+    text = '"' + "x" * (1 << 20) + '"'
+    contents = pa.array([gz(text), None] * 10, pa.binary())
+    blocks = list(decoded_blocks(iter([contents, contents[:1]])))
+    assert max(block.field("text").nbytes for block in blocks) <= BLOCK_CHARS + len(text) + 1024
+    assert [row for block in blocks for row in block.to_pylist()] == [
+        {"text": text, "error": None}, {"text": None, "error": "gzip"}
+    ] * 10 + [{"text": text, "error": None}]
+
+
 def test_element_rules(spark):
     bad = [
         5,
