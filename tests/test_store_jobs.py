@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from collections import Counter, defaultdict
 
@@ -15,6 +16,7 @@ from daybook.sources.exports import BINARY_FILE_SCHEMA
 from daybook.sources.tables import read_tables
 from daybook.streaming import changes
 from tests.conftest import data_dir
+from tests.exports_builder import daily, doc, gz, item, listing, stored, uid
 from tests.plain_store import DAILY, PlainStore, decoded, instant, mentioned, naive, rows_of, uuid_key
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -227,3 +229,19 @@ def test_anonymous_heatmap(spark, folder, k):
                 up_people[cell[0] >> 1, cell[1] >> 1] |= people[cell]
         fixes, people = up, up_people
     assert result(jobs.anonymous_heatmap(spark, folder, k)) == expected
+
+
+def test_recompression_report_parses_only_files_with_a_new_hash(spark, scratch, monkeypatch):
+    content = doc(item(1, 1))
+    form = json.dumps(doc({**item(1, 1), "itemId": uid("a", 1).lower(), "place": None}))
+    same, packed_anew, edited = gz(content), gz(content, level=1), gz(doc(item(1, 2)))
+    files = {"2024-02-01": same, "2024-02-02": packed_anew, "2024-02-03": edited, "2024-02-04": same}
+    old = hashlib.sha256(same).hexdigest()
+    listing(spark, [daily("u", f"{date}.json.gz", data) for date, data in files.items()]).write.parquet(f"{scratch}/export_files.parquet")
+    stored(spark, [("u", date, old, form) for date in list(files)[:3]]).raw_files.write.parquet(f"{scratch}/raw_files.parquet")
+
+    parsed, checked = [], jobs.runs.checked_documents
+    monkeypatch.setattr(jobs.runs, "checked_documents", lambda files: parsed.append(files) or checked(files))
+    found = result(jobs.recompressed_exports(spark, scratch).select("date", "old_sha256", "new_sha256"))
+    assert found == {("2024-02-02", old, hashlib.sha256(packed_anew).hexdigest())}
+    assert result(parsed[0].select("date")) == {("2024-02-02",), ("2024-02-03",)}
