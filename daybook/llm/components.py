@@ -3,7 +3,8 @@
 Alternating "star" steps hang every vertex under the smallest vertex it knows
 of. No step gathers a component or a vertex's neighbours in one place: minima
 are aggregated before they are shuffled, and the join that hands them back is
-an ordinary equality join, whose large partitions Spark can split.
+an ordinary equality join, whose large partitions Spark can split. It is always a
+merge join: a broadcast in every step would pass these tables through the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = both.groupBy("src").agg(F.min("dst").alias("least"))
     return (
-        both.join(least, "src")
+        both.join(least.hint("merge"), "src")
         .where("dst > src")
         .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
         .distinct()
@@ -29,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a vertex and its smaller neighbours under the smallest of them."""
     least = edges.groupBy("src").agg(F.min("dst").alias("least"))
-    moved = edges.join(least, "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    moved = edges.join(least.hint("merge"), "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
     return moved.unionByName(least.withColumnRenamed("least", "dst")).distinct()
 
 

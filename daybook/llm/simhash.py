@@ -131,12 +131,13 @@ def near_duplicates(
     prints = cut(documents.select(F.col(key), fingerprint_column(F.col(text), shingle_words).alias("fingerprint")))
     first = prints.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
     groups = connected_components(close_fingerprints(first.select("fingerprint"), max_bits))
-    grouped = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    # Merge joins, so that no fingerprint table is broadcast by way of the driver.
+    grouped = first.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_key").alias("component_id"))
-    by_print = grouped.select("fingerprint", "component").join(smallest, "component").drop("component")
-    return prints.join(by_print, "fingerprint").select(key, "fingerprint", "component_id")
+    by_print = grouped.select("fingerprint", "component").join(smallest.hint("merge"), "component").drop("component")
+    return prints.join(by_print.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

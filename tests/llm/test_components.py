@@ -2,7 +2,7 @@
 
 import random
 
-from daybook.llm.components import connected_components
+from daybook.llm.components import _large_star, _small_star, connected_components
 
 
 def union_find(edges):
@@ -39,3 +39,11 @@ def test_random_graph_path_and_star(spark):
 def test_no_edges_self_loops_and_nulls(spark):
     assert components(spark, []) == {}
     assert components(spark, [(3, 3), (None, 4), (5, None), (-7, 2)]) == {-7: -7, 2: -7}
+
+
+def test_steps_broadcast_no_table(spark, capsys):
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "src long, dst long")
+    for step in (_large_star, _small_star):
+        step(edges).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
