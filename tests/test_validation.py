@@ -43,6 +43,17 @@ def test_decoding_holds_one_block_of_texts():
     ] * 10 + [{"text": text, "error": None}]
 
 
+def test_workers_get_large_files_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(contents: pa.Array) -> pa.Array:
+        return pa.array([contents.nbytes] * len(contents), pa.int64())
+
+    files = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).cast("binary").alias("content"))
+    sizes = [row.size for row in files.select(batch_bytes("content").alias("size")).collect()]
+    assert len(sizes) == 40
+    assert max(sizes) <= 6 << 20
+
+
 def test_element_rules(spark):
     bad = [
         5,
