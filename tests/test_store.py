@@ -86,6 +86,32 @@ def test_second_commit_keeps_what_the_first_wrote(spark, scratch):
     assert store.latest().timeline_item.count() == 6 and store.latest().place.count() == 3
 
 
+def test_run_from_an_older_state_writes_its_tables_once(spark, scratch, monkeypatch):
+    store, start = filled(spark, scratch, [1])
+    commit, committed = Attempt.commit, []
+    monkeypatch.setattr(Attempt, "commit", lambda *args: committed.append(commit(*args)) or committed[-1])
+    ingest.ingest_side_by_side(spark, [listing(spark, files([n], version=n)) for n in (2, 3)], store, now=NOW)
+    assert [state and state.number for state in committed] == [start.number + 1, start.number + 2]
+    assert {row.account for row in store.latest().raw_files.collect()} == {"u1", "u2", "u3"}
+
+
+def test_change_is_made_again_when_another_session_commits_first(spark, scratch):
+    store, start = filled(spark, scratch, [1])
+    seen = []
+
+    def make(attempt):
+        seen.append(attempt.state.number)
+        if len(seen) == 1:
+            ingest.ingest_latest(spark, listing(spark, files([2], version=2)), SnapshotStore(spark, scratch), now=NOW)
+        attempt.replace("place", stored(spark, places=[stored_place(9, 1)]).place)
+        return {}
+
+    assert store.change(make, start).number == start.number + 2
+    assert seen == [start.number, start.number + 1]
+    assert {row.account for row in store.latest().raw_files.collect()} == {"u1", "u2"}
+    assert uid("b", 9).lower() in {row.place_id for row in store.latest().place.collect()}
+
+
 def test_older_run_that_commits_last_does_not_undo_newer_rows(spark, scratch):
     store, start = filled(spark, scratch, [1])
     ingest.run_ingest(spark, listing(spark, files([1], version=5)), store, ingest.merge_latest, now=NOW, state=start)
