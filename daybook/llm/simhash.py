@@ -110,8 +110,9 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     one = index.where("left_out = 0 or fingerprint & left_out <> 0").select(
         "mask", "bits", F.col("fingerprint").alias("dst")
     )
+    # A merge join: Spark judges the index by the size of the fingerprints it is made from, and would broadcast all copies.
     return (
-        zero.join(one, ["mask", "bits"])
+        zero.join(one.hint("merge"), ["mask", "bits"])
         .where((F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits) & F.expr("left_out <> 0 or src < dst"))
         .select("src", "dst")
     )
@@ -150,7 +151,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicates(documents, key, text, shingle_words, max_bits)
     kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    rows = documents.join(kept, documents[key].eqNullSafe(kept["_kept"]), "left_semi")
+    rows = documents.join(kept.hint("merge"), documents[key].eqNullSafe(kept["_kept"]), "left_semi")
     return rows.withColumn("_print", F.xxhash64(text)).dropDuplicates([key, "_print"]).drop("_print")
 
 

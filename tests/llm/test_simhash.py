@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm.simhash import BITS, close_fingerprints, fingerprint, index_masks, near_duplicates
+from daybook.llm.simhash import BITS, close_fingerprints, drop_near_duplicates, fingerprint, index_masks, near_duplicates
 from tests.llm.test_components import union_find
 
 ODD = [None, "", "  \t\n ", "One", "one two", "ONE Two three", "É é İ x", "a b c d", "x " * 5000]
@@ -68,3 +68,11 @@ def test_groups_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_table_is_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    documents = spark.range(100).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    for found in (close_fingerprints(prints, 2), drop_near_duplicates(documents)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
